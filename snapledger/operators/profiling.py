@@ -32,25 +32,56 @@ def row_counts(scanned: DataFrame, existing: DataFrame, columns: list[str]) -> D
     )
 
 
-def column_stats(scanned: DataFrame, columns: list[str], approximate: bool = False,
-                 rsd: float = 0.01) -> DataFrame:
+# log2 of the number of HLL sketch buckets: a relative standard error of
+# about 0.8%, so estimates stay well within 5% of the exact count.
+HLL_LG_K = 14
+
+
+def sketch_input(value: F.Column, dtype: str) -> F.Column:
+    """A value in a form the HLL sketch accepts: ints and strings as they are,
+    everything else as canonical text (-0.0 folded onto 0.0, arrays as JSON)."""
+    if dtype in ("int", "bigint", "string"):
+        return value
+    if dtype in ("smallint", "tinyint"):
+        return value.cast("int")
+    if dtype in ("double", "float"):
+        return F.when(value == 0, F.lit("0")).otherwise(value.cast("string"))
+    if dtype.startswith("array") or dtype.startswith("struct") or dtype.startswith("map"):
+        return F.to_json(value)
+    return value.cast("string")
+
+
+def approx_distinct(value: F.Column, dtype: str) -> F.Column:
+    """HyperLogLog estimate of the distinct non-null values of a column.
+
+    DataSketches HLL sketches hold a short list of hashes while the
+    cardinality is small, so partial aggregates stay compact for groups of any
+    size and the estimate is exact for small groups.
+    """
+    return F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(value, dtype), HLL_LG_K)),
+        F.lit(0))
+
+
+def column_stats(scanned: DataFrame, columns: list[tuple[str, str]],
+                 approximate: bool = False) -> DataFrame:
     """Per snapshot and column: ``n_rows``, ``n_null`` and ``n_distinct`` (non-null values).
 
-    Exact distinct counts are planned by Spark as one expanded aggregation
-    over (snapshot, column, value); the approximate form uses HyperLogLog++
-    sketches with relative standard deviation ``rsd`` and never groups by
-    value at all.
+    ``columns`` are (name, Spark type) pairs.  Exact distinct counts are
+    planned by Spark as one expanded aggregation over (snapshot, column,
+    value); the approximate form merges HLL sketches and never groups by
+    value.
     """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for c in columns:
+    for c, dtype in columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
-        distinct = (F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c))
+        distinct = (approx_distinct(F.col(c), dtype) if approximate else F.count_distinct(c))
         aggs.append(distinct.alias(f"distinct__{c}"))
     wide = scanned.groupBy(*SNAPSHOT).agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"null__{c}").alias("n_null"),
                  F.col(f"distinct__{c}").alias("n_distinct"))
-        for c in columns])
+        for c, _ in columns])
     return (
         wide.select(*SNAPSHOT, "n_rows", F.explode(entries).alias("e"))
         .select(*SNAPSHOT, "e.column_name", F.col("n_rows").cast("bigint").alias("n_rows"),

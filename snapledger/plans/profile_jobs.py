@@ -15,6 +15,7 @@ from snapledger.sources.storage import publish_table
 
 SNAPSHOT = profiling.SNAPSHOT
 ALL_COLUMNS = [IDENTIFICATION.output_name(c) for c in IDENTIFICATION.column_names]
+TYPED_COLUMNS = [(IDENTIFICATION.output_name(c), t) for c, t in IDENTIFICATION.data_columns]
 PUBLISHED = {c: IDENTIFICATION.output_name(c) for c in IDENTIFICATION.column_names}
 
 
@@ -33,7 +34,7 @@ def snapshot_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _column_profile(spark: SparkSession, root: str, approximate: bool) -> DataFrame:
     _, catalog, scanned = _identification(spark, root)
-    stats = profiling.column_stats(scanned, ALL_COLUMNS, approximate=approximate)
+    stats = profiling.column_stats(scanned, TYPED_COLUMNS, approximate=approximate)
     listed = profiling.listed_columns(catalog, PUBLISHED)
     joined = listed.join(
         stats.withColumnRenamed("column_name", "published"), SNAPSHOT + ["published"], "left")
@@ -50,7 +51,7 @@ def snapshot_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    """As the column profile, with HyperLogLog++ distinct estimates (1% standard error)."""
+    """As the column profile, with HyperLogLog distinct estimates (about 0.8% standard error)."""
     return _column_profile(spark, root, approximate=True).drop("n_rows")
 
 
@@ -59,7 +60,7 @@ def approx_distinct_segments_per_snapshot(spark: SparkSession, root: str) -> Dat
     _, catalog, scanned = _identification(spark, root)
     stats = scanned.groupBy(*SNAPSHOT).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("tmc", 0.01).alias("n_segments"))
+        profiling.approx_distinct(F.col("tmc"), "string").alias("n_segments"))
     return (
         catalog.where("table_exists").select(*SNAPSHOT).join(stats, SNAPSHOT, "left")
         .select(*SNAPSHOT, F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
