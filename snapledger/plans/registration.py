@@ -41,13 +41,18 @@ def require_geography(codes: DataFrame) -> None:
 
 
 def view_rows(inputs: CatalogInputs, profile: SnapshotProfile, source_id: int,
-              check: bool = True) -> DataFrame:
+              check: bool = True, chains: DataFrame | None = None,
+              existing_only: bool = False) -> DataFrame:
     """The registry view row of every discovered snapshot of ``profile`` (no id yet).
 
     With ``check`` the table-existence and geography checks run first and
-    raise on a failure.
+    raise on a failure.  ``chains`` (state, year) limits the work to those
+    version chains; ``existing_only`` leaves out snapshots whose table is not
+    listed (yet), instead of failing.
     """
     catalog = inputs.catalog(profile)
+    if chains is not None:
+        catalog = catalog.join(checked_broadcast(chains), ["state", "year"], "left_semi")
     if check:
         require_existing_tables(catalog)
     labels = comparison.classify_snapshots(inputs.rows(profile), catalog, profile)
@@ -55,6 +60,9 @@ def view_rows(inputs: CatalogInputs, profile: SnapshotProfile, source_id: int,
     codes = versions.state_geography_codes(catalog.select("state"), inputs.table("fips_codes"))
     if check:
         require_geography(codes)
+    if existing_only:
+        numbered = numbered.join(catalog.where("table_exists").select(*SNAPSHOT), SNAPSHOT,
+                                 "left_semi")
     rows = (
         numbered.join(labels.select(*SNAPSHOT, "previous_version_comparison"), SNAPSHOT, "inner")
         .join(checked_broadcast(codes.select("state", "state_code")), "state", "left")

@@ -8,6 +8,7 @@ never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -43,13 +44,19 @@ def build_session(app_name: str = "snapledger", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a folder of its own,
+    made here; on a cluster the setting must name a folder every executor can
+    reach.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        value = tempfile.mkdtemp(prefix="snapledger-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -41,10 +41,52 @@ def publish_table(df: DataFrame, base: str) -> DataFrame:
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
     """Path of the greatest version of the published table at ``base``, if any."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    jvm_path, fs = _filesystem(spark, base)
     if not fs.exists(jvm_path):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory()]
     versions = sorted(n for n in names if n.startswith("version="))
     return f"{base.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (rather than a folder or nothing)."""
+    jvm_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile())
+
+
+def write_batch_version(df: DataFrame, base: str, batch_id: int) -> str:
+    """Write the state of micro-batch ``batch_id`` as a new version under ``base``.
+
+    Each attempt gets its own folder ``batch=<id>-<attempt>``; a batch that is
+    run again after a failure writes a new attempt instead of touching the
+    old one.  Only attempts whose write committed (``_SUCCESS``) count.
+    """
+    path = f"{base.rstrip('/')}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_batch_path(spark: SparkSession, base: str, before: int | None = None) -> str | None:
+    """The committed batch version with the greatest id (below ``before`` if given)."""
+    jvm_path, fs = _filesystem(spark, base)
+    if not fs.exists(jvm_path):
+        return None
+    best = None
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        batch_id = int(name[len("batch="):].split("-")[0])
+        if before is not None and batch_id >= before:
+            continue
+        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or batch_id > best[0]:
+            best = (batch_id, f"{base.rstrip('/')}/{name}")
+    return best[1] if best else None
