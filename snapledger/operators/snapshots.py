@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators.discovery import discover_snapshots
-from snapledger.operators.versions import CHAIN, pair_versions
+from snapledger.operators.versions import chain_window, pair_versions
 from snapledger.profiles import SnapshotProfile
 from snapledger.session import checked_broadcast
 
@@ -68,19 +68,19 @@ def snapshot_catalog(lake_files: DataFrame, lake_columns: DataFrame,
     )
     for c in profile.column_names:
         with_cols = with_cols.withColumn(has_flag(c), F.coalesce(F.col(has_flag(c)), F.lit(False)))
-    prev_names = F.lag("column_names").over(CHAIN)
+    prev_names = F.lag("column_names").over(chain_window())
     names_differ = (
         (F.size(F.array_except("column_names", "prev_column_names")) > 0)
         | (F.size(F.array_except("prev_column_names", "column_names")) > 0))
     schema_changed = F.when(F.col("prev_token").isNotNull(), names_differ)
     out = (
         with_cols
-        .withColumn("next_token", F.lead("token").over(CHAIN))
+        .withColumn("next_token", F.lead("token").over(chain_window()))
         .withColumn("prev_column_names", prev_names)
         .withColumn("schema_changed", schema_changed)
         .withColumn("comparable", F.col("prev_token").isNotNull() & ~F.col("schema_changed"))
     )
-    next_comparable = F.lead("comparable").over(CHAIN)
+    next_comparable = F.lead("comparable").over(chain_window())
     return (
         out.withColumn("as_current", F.when(F.col("comparable"), F.col("token")))
         .withColumn("as_previous", F.when(next_comparable, F.col("next_token")))

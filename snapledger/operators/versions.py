@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHAIN = Window.partitionBy("state", "year").orderBy("token")
+
+def chain_window():
+    """Window over one version chain, in token order."""
+    return Window.partitionBy("state", "year").orderBy("token")
 
 
 def pair_versions(snapshots: DataFrame) -> DataFrame:
     """Add ``prev_token``: the greatest smaller token of the same chain."""
-    return snapshots.withColumn("prev_token", F.lag("token").over(CHAIN))
+    return snapshots.withColumn("prev_token", F.lag("token").over(chain_window()))
 
 
 def number_versions(snapshots: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def number_versions(snapshots: DataFrame) -> DataFrame:
     return (
         snapshots
         .withColumn("version", (F.dense_rank().over(by_state) - 1).cast("string"))
-        .withColumn("snapshot_index", (F.row_number().over(CHAIN) - 1).cast("int"))
+        .withColumn("snapshot_index", (F.row_number().over(chain_window()) - 1).cast("int"))
     )
 
 
