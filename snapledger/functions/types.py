@@ -69,39 +69,45 @@ def _member(key: str, value: Column) -> Column:
     return F.concat(F.lit(json.dumps(key) + ":"), value)
 
 
-def scalar_json_type(base: Column, geometry_document: Column) -> Column:
-    """JSON Schema fragment of a non-array type text (first matching rule wins)."""
+def scalar_json_type(type_text: Column, base: Column, geometry_document: Column) -> Column:
+    """JSON Schema fragment of a type (first matching rule wins).
+
+    The rules match the whole type text, so an array type only meets the
+    prefix rules (``boolean[]`` is no ``boolean``); ``base`` is the text
+    without a trailing ``[]``, used in the comment.
+    """
     comment = _member("$comment", _quoted(base))
     any_type = _member("type", _json(ANY_TYPE))
-    digits = F.regexp_substr(base, F.lit(r"\d+"))
+    digits = F.regexp_substr(type_text, F.lit(r"\d+"))
     rules = F.when(geometry_document.isNotNull(), geometry_document)
-    rules = rules.when(base == "boolean", _object(_member("type", _json("boolean"))))
-    rules = rules.when(base.startswith('"char"'), _object(
+    rules = rules.when(type_text == "boolean", _object(_member("type", _json("boolean"))))
+    rules = rules.when(type_text.startswith('"char"'), _object(
         _member("type", _json("string")), _member("minLength", F.lit("1")),
         _member("maxLength", F.lit("1"))))
-    rules = rules.when(base.startswith("character("), _object(
+    rules = rules.when(type_text.startswith("character("), _object(
         _member("type", _json("string")), _member("minLength", digits),
         _member("maxLength", digits), comment))
-    rules = rules.when(base.startswith("character varying("), _object(
+    rules = rules.when(type_text.startswith("character varying("), _object(
         _member("type", _json("string")), _member("minLength", F.lit("0")),
         _member("maxLength", digits), comment))
-    rules = rules.when(base.startswith("character varying") | base.startswith("text"), _object(
+    is_text = type_text.startswith("character varying") | type_text.startswith("text")
+    rules = rules.when(is_text, _object(
         _member("type", _json("string")), _member("minLength", F.lit("0")), comment))
     for name, low, high in INTEGER_RANGES:
-        rules = rules.when(base.startswith(name), _object(
+        rules = rules.when(type_text.startswith(name), _object(
             _member("type", _json("integer")), _member("minimum", F.lit(str(low))),
             _member("maximum", F.lit(str(high))), comment))
     is_number = F.lit(False)
     for prefix in NUMBER_PREFIXES:
-        is_number = is_number | base.startswith(prefix)
+        is_number = is_number | type_text.startswith(prefix)
     rules = rules.when(is_number, _object(_member("type", _json("number")), comment))
     is_json = F.lit(False)
     for prefix in JSON_PREFIXES:
-        is_json = is_json | base.startswith(prefix)
+        is_json = is_json | type_text.startswith(prefix)
     rules = rules.when(is_json, _object(any_type, comment))
-    rules = rules.when(base.isin(*DATE_TIME_TYPES), _object(
+    rules = rules.when(type_text.isin(*DATE_TIME_TYPES), _object(
         _member("type", _json("string")), _member("format", _json("date-time")),
-        _member("description", _quoted(base))))
+        _member("description", _quoted(type_text))))
     return rules.otherwise(_object(any_type, comment))
 
 
@@ -115,8 +121,7 @@ def json_type(type_text: Column, geometry_document: Column) -> Column:
     is_array = type_text.endswith("[]")
     base = F.when(is_array, type_text.substr(F.lit(1), F.length(type_text) - 2)).otherwise(
         type_text)
-    element_doc = F.when(~is_array, geometry_document)
-    inner = scalar_json_type(base, element_doc)
+    inner = scalar_json_type(type_text, base, geometry_document)
     wrapped = _object(_member("type", _json("array")), _member("items", inner),
                       _member("$comment", _quoted(type_text)))
     return F.when(is_array, wrapped).otherwise(inner)

@@ -9,18 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, DateType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 from pyspark.sql.utils import AnalysisException
 
-SOURCES_SCHEMA = StructType.fromDDL(
-    "id bigint, name string, update_interval string, category array<string>, "
-    "description string, statistics string, metadata string")
-
-VIEWS_SCHEMA = StructType.fromDDL(
-    "id bigint, source_id bigint, data_type string, interval_version string, "
-    "geography_version string, version string, source_url string, publisher string, "
-    "data_table string, download_url string, tiles_url string, start_date date, "
-    "end_date date, last_updated timestamp_ntz, statistics string")
+SOURCES_SCHEMA = StructType([
+    StructField("id", LongType()),
+    StructField("name", StringType()),
+    StructField("update_interval", StringType()),
+    StructField("category", ArrayType(StringType())),
+    StructField("description", StringType()),
+    StructField("statistics", StringType()),
+    StructField("metadata", StringType()),
+])
+
+VIEWS_SCHEMA = StructType([
+    StructField("id", LongType()),
+    StructField("source_id", LongType()),
+    *[StructField(name, StringType()) for name in (
+        "data_type", "interval_version", "geography_version", "version", "source_url",
+        "publisher", "data_table", "download_url", "tiles_url")],
+    StructField("start_date", DateType()),
+    StructField("end_date", DateType()),
+    StructField("last_updated", TimestampNTZType()),
+    StructField("statistics", StringType()),
+])
 
 SOURCE_COLUMNS = [f.name for f in SOURCES_SCHEMA.fields]
 VIEW_COLUMNS = [f.name for f in VIEWS_SCHEMA.fields]
