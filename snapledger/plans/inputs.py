@@ -24,6 +24,7 @@ class CatalogInputs:
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = {}
+        self._catalogs: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -42,5 +43,13 @@ class CatalogInputs:
         return self.table(profile.rows_table)
 
     def catalog(self, profile: SnapshotProfile) -> DataFrame:
-        """The per-snapshot catalogue of ``profile`` (see ``snapshot_catalog``)."""
-        return snapshot_catalog(self.lake_files, self.lake_columns, profile)
+        """The per-snapshot catalogue of ``profile`` (see ``snapshot_catalog``).
+
+        It has one row per snapshot table and several steps of a job read it
+        (checks, the broadcast size check, the scan, the final labels), so it
+        is cached once per input set instead of being re-derived each time.
+        """
+        if profile.label not in self._catalogs:
+            self._catalogs[profile.label] = snapshot_catalog(
+                self.lake_files, self.lake_columns, profile).cache()
+        return self._catalogs[profile.label]
