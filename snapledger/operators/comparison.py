@@ -160,10 +160,13 @@ def row_changes(rows: DataFrame, catalog: DataFrame, profile: SnapshotProfile) -
     flags = [has_flag(c) for c in profile.column_names]
     lookup = checked_broadcast(catalog.select(*PAIR, "prev_token", *flags))
     joined = counts.join(lookup, PAIR, "inner")
+    types = dict(profile.data_columns)
     members = []
     for c in profile.compared_columns:
-        out = profile.output_name(c)
-        value = F.col(out)
+        value = F.col(profile.output_name(c))
+        if types[c] == "float":
+            # Written through double so the text is the stored value exactly.
+            value = value.cast("double")
         members.append(F.when(F.col(has_flag(c)), _json_member(c, value)))
     row_json = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
     diff = F.col("n_prev") - F.col("n_cur")

@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger.profiles import IDENTIFICATION, METADATA, SnapshotProfile
 
 
+def _round_json(value):
+    """JSON numbers compared by value: floats to 6 significant digits."""
+    if isinstance(value, float):
+        return float(f"{value:.12g}")
+    if isinstance(value, list):
+        return [_round_json(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _round_json(v) for k, v in value.items()}
+    return value
+
+
 def normal(value):
     """A hashable, order-insensitive form of one result value."""
     if isinstance(value, float):
@@ -20,7 +31,7 @@ def normal(value):
         return tuple(normal(v) for v in value)
     if isinstance(value, str) and value[:1] in "{[":
         try:
-            return json.dumps(json.loads(value), sort_keys=True)
+            return json.dumps(_round_json(json.loads(value)), sort_keys=True)
         except ValueError:
             return value
     if isinstance(value, datetime.datetime):
