@@ -107,22 +107,116 @@ def document_for(type_name: Column) -> Column:
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
+def _kind(v: Column) -> Column:
+    return F.schema_of_variant(v)
+
+
 def _is_number(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
     cond = F.lit(False)
     for prefix in _NUMERIC_PREFIXES:
-        cond = cond | kind.startswith(prefix)
+        cond = cond | _kind(v).startswith(prefix)
     return F.coalesce(cond, F.lit(False))
 
 
+def _is_null(v: Column) -> Column:
+    return _kind(v) == "VOID"
+
+
 def _array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def _numbers(v: Column, min_items: int) -> Column:
+def _field(v: Column, name: str) -> Column:
+    return F.try_variant_get(v, f"$.{name}", "variant")
+
+
+def _all(v: Column, min_items: int, check) -> Column:
+    """``v`` is an array of at least ``min_items`` items that all pass ``check``."""
     items = _array(v)
-    return F.coalesce(
-        (F.size(items) >= min_items) & F.forall(items, _is_number), F.lit(False))
+    return F.coalesce((F.size(items) >= min_items) & F.forall(items, check), F.lit(False))
+
+
+def _position(v: Column) -> Column:
+    return _all(v, 2, _is_number)
+
+
+# Coordinate rules of the six simple geometries: a check of the coordinates value.
+_COORDINATE_RULES = {
+    "Point": _position,
+    "LineString": lambda c: _all(c, 2, _position),
+    "MultiPoint": lambda c: _all(c, 0, _position),
+    "Polygon": lambda c: _all(c, 0, lambda ring: _all(ring, 4, _position)),
+    "MultiLineString": lambda c: _all(c, 0, lambda line: _all(line, 2, _position)),
+    "MultiPolygon": lambda c: _all(c, 0, lambda poly: _all(
+        poly, 0, lambda ring: _all(ring, 4, _position))),
+}
+
+
+def _typed_object(v: Column, name: str) -> Column:
+    """An object whose ``type`` is the string ``name`` and whose bbox, if any, is valid."""
+    type_value = _field(v, "type")
+    bbox = _field(v, "bbox")
+    return (
+        _kind(v).startswith("OBJECT")
+        & (_kind(type_value) == "STRING")
+        & (F.try_variant_get(v, "$.type", "string") == name)
+        & (bbox.isNull() | _all(bbox, 4, _is_number))
+    )
+
+
+def _simple(v: Column, name: str) -> Column:
+    coordinates = _field(v, "coordinates")
+    return _typed_object(v, name) & coordinates.isNotNull() & _COORDINATE_RULES[name](coordinates)
+
+
+def _geometry(v: Column) -> Column:
+    out = F.lit(False)
+    for name in SIMPLE_GEOMETRIES:
+        out = out | F.coalesce(_simple(v, name), F.lit(False))
+    return out
+
+
+def _collection(v: Column) -> Column:
+    return _typed_object(v, "GeometryCollection") & _all(_field(v, "geometries"), 0, _geometry)
+
+
+def _feature(v: Column) -> Column:
+    properties = _field(v, "properties")
+    geometry = _field(v, "geometry")
+    feature_id = _field(v, "id")
+    return (
+        _typed_object(v, "Feature")
+        & properties.isNotNull() & (_is_null(properties) | _kind(properties).startswith("OBJECT"))
+        & geometry.isNotNull()
+        & (_is_null(geometry) | _geometry(geometry) | F.coalesce(_collection(geometry), F.lit(False)))
+        & (feature_id.isNull() | _is_number(feature_id) | (_kind(feature_id) == "STRING"))
+    )
+
+
+def _document_rule(v: Column, geojson_type: str) -> Column:
+    if geojson_type in _COORDINATE_RULES:
+        return _simple(v, geojson_type)
+    if geojson_type == "Geometry":
+        return _geometry(v)
+    if geojson_type == "GeometryCollection":
+        return _collection(v)
+    if geojson_type == "Feature":
+        return _feature(v)
+    if geojson_type == "FeatureCollection":
+        return _typed_object(v, "FeatureCollection") & _all(_field(v, "features"), 0, _feature)
+    raise KeyError(geojson_type)
+
+
+def is_valid_geojson(text: Column, geojson_type: str) -> Column:
+    """Whether GeoJSON text satisfies the schema of ``geojson_type``; null for null text.
+
+    The text is parsed once into a variant; malformed JSON is invalid.
+    White space and extra keys do not matter; ring closure, winding and
+    coordinate ranges are not checked.
+    """
+    rule = _document_rule(F.try_parse_json(text), geojson_type)
+    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
+        F.coalesce(rule, F.lit(False)))
 
 
 def is_multilinestring(text: Column) -> Column:
@@ -131,19 +225,6 @@ def is_multilinestring(text: Column) -> Column:
     Valid: a JSON object whose ``type`` is the string "MultiLineString" and
     whose ``coordinates`` is an array (possibly empty) of lines, each an array
     of at least 2 positions of at least 2 numbers; a ``bbox``, if present, is
-    an array of at least 4 numbers.  Malformed JSON is invalid.
+    an array of at least 4 numbers.
     """
-    doc = F.try_parse_json(text)
-    kind = F.schema_of_variant(doc)
-    type_value = F.try_variant_get(doc, "$.type", "variant")
-    type_ok = (F.schema_of_variant(type_value) == "STRING") & (
-        F.try_variant_get(doc, "$.type", "string") == "MultiLineString")
-    lines = _array(F.try_variant_get(doc, "$.coordinates", "variant"))
-    lines_ok = lines.isNotNull() & F.forall(lines, lambda line: F.coalesce(
-        (F.size(_array(line)) >= 2) & F.forall(_array(line), lambda p: _numbers(p, 2)),
-        F.lit(False)))
-    bbox = F.try_variant_get(doc, "$.bbox", "variant")
-    bbox_ok = bbox.isNull() | _numbers(bbox, 4)
-    valid = kind.startswith("OBJECT") & type_ok & lines_ok & bbox_ok
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(valid, F.lit(False)))
+    return is_valid_geojson(text, "MultiLineString")

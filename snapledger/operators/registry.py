@@ -127,13 +127,15 @@ def backfill_source_metadata(sources: DataFrame, views: DataFrame, simplified: D
 def constraint_violations(df: DataFrame, relation: str, row_id: str,
                           primary_key: str | None = None, not_null: tuple[str, ...] = (),
                           unique: tuple[str, ...] = (),
-                          references: dict[str, tuple[DataFrame, str]] | None = None
-                          ) -> DataFrame:
+                          references: dict[str, tuple[DataFrame, str]] | None = None,
+                          allowed: dict[str, list] | None = None) -> DataFrame:
     """One row per violating row and check.
 
     Columns: relation, check_name, column_name, row_id, value (the offending
     value as text, null for a null).  A primary key is NOT NULL plus UNIQUE;
     nulls never violate UNIQUE; a null reference violates only NOT NULL.
+    ``allowed`` maps a column to its permitted values (a CHECK ... IN list,
+    reported as check ``allowed``); a null passes, as in SQL.
     """
     parts = []
 
@@ -155,6 +157,8 @@ def constraint_violations(df: DataFrame, relation: str, row_id: str,
         parts.append(report(df.where(F.col(column).isNull()), "not_null", column))
     for column in unique:
         parts.append(report(duplicated(column), "unique", column))
+    for column, values in (allowed or {}).items():
+        parts.append(report(df.where(~F.col(column).isin(*values)), "allowed", column))
     for column, (parent, parent_key) in (references or {}).items():
         keys = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
         orphans = df.where(F.col(column).isNotNull()).join(keys.distinct(), column, "left_anti")

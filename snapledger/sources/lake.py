@@ -76,3 +76,26 @@ def column_inventory(lake_columns: DataFrame, lake_files: DataFrame) -> DataFram
         F.row_number().over(by_table).cast("int").alias("column_number"),
     )
 
+
+
+def listing_from_storage(spark: SparkSession, root: str) -> DataFrame:
+    """A ``lake_files`` listing read from the files under ``root``.
+
+    ``root`` holds ``<schema>/<table>/<part files>``.  Only file metadata is
+    read (the binary-file source skips the content column when it is not
+    selected); Spark lists the folders in parallel.
+    """
+    base = root.rstrip("/")
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet").load(base)
+        .select("path", "modificationTime", "length")
+    )
+    parts = F.split(F.regexp_replace("path", r"^.*?/(?=[^/]+/[^/]+/[^/]+$)", ""), "/")
+    return files.select(
+        F.concat(F.lit("warehouse/"), F.array_join(parts, "/")).alias("path"),
+        F.element_at(parts, 1).alias("table_schema"),
+        F.element_at(parts, 2).alias("table_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+    )

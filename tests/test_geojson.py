@@ -39,3 +39,37 @@ def results(spark):
 @pytest.mark.parametrize("i", range(len(CASES)))
 def test_validation(results, i):
     assert results[i] is CASES[i][1]
+
+
+OTHER_CASES = [
+    ("Point", '{"type":"Point","coordinates":[1,2,3]}', True),
+    ("Point", '{"type":"Point","coordinates":[1]}', False),
+    ("LineString", '{"type":"LineString","coordinates":[[1,2],[3,4]]}', True),
+    ("LineString", '{"type":"LineString","coordinates":[[1,2]]}', False),
+    ("MultiPoint", '{"type":"MultiPoint","coordinates":[]}', True),
+    ("Polygon", '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}', True),
+    ("Polygon", '{"type":"Polygon","coordinates":[[[0,0],[1,0],[0,0]]]}', False),
+    ("MultiPolygon", '{"type":"MultiPolygon","coordinates":[[[[0,0],[1,0],[1,1],[0,0]]]]}', True),
+    ("Geometry", '{"type":"Point","coordinates":[1,2]}', True),
+    ("Geometry", '{"type":"GeometryCollection","geometries":[]}', False),
+    ("GeometryCollection",
+     '{"type":"GeometryCollection","geometries":[{"type":"Point","coordinates":[1,2]}]}', True),
+    ("GeometryCollection",
+     '{"type":"GeometryCollection","geometries":[{"type":"GeometryCollection","geometries":[]}]}',
+     False),
+    ("Feature", '{"type":"Feature","properties":null,"geometry":null}', True),
+    ("Feature", '{"type":"Feature","properties":{"a":1},"geometry":{"type":"Point",'
+                '"coordinates":[1,2]},"id":"x"}', True),
+    ("Feature", '{"type":"Feature","geometry":null}', False),
+    ("Feature", '{"type":"Feature","properties":null,"geometry":null,"id":[1]}', False),
+    ("FeatureCollection", '{"type":"FeatureCollection","features":[{"type":"Feature",'
+                          '"properties":null,"geometry":null}]}', True),
+    ("FeatureCollection", '{"type":"FeatureCollection","features":[{"type":"Point"}]}', False),
+]
+
+
+@pytest.mark.parametrize("geojson_type,text,expected", OTHER_CASES)
+def test_other_types(spark, geojson_type, text, expected):
+    from snapledger.functions.geojson import is_valid_geojson
+    df = spark.createDataFrame([(text,)], "g string")
+    assert df.select(is_valid_geojson(F.col("g"), geojson_type)).first()[0] is expected
