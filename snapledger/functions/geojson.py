@@ -169,18 +169,19 @@ def _simple(v: Column, name: str) -> Column:
     return _typed_object(v, name) & coordinates.isNotNull() & _COORDINATE_RULES[name](coordinates)
 
 
-def _geometry(v: Column) -> Column:
+def _valid_geometry(v: Column) -> Column:
     out = F.lit(False)
     for name in SIMPLE_GEOMETRIES:
         out = out | F.coalesce(_simple(v, name), F.lit(False))
     return out
 
 
-def _collection(v: Column) -> Column:
-    return _typed_object(v, "GeometryCollection") & _all(_field(v, "geometries"), 0, _geometry)
+def _valid_collection(v: Column) -> Column:
+    geometries = _field(v, "geometries")
+    return _typed_object(v, "GeometryCollection") & _all(geometries, 0, _valid_geometry)
 
 
-def _feature(v: Column) -> Column:
+def _valid_feature(v: Column) -> Column:
     properties = _field(v, "properties")
     geometry = _field(v, "geometry")
     feature_id = _field(v, "id")
@@ -188,7 +189,8 @@ def _feature(v: Column) -> Column:
         _typed_object(v, "Feature")
         & properties.isNotNull() & (_is_null(properties) | _kind(properties).startswith("OBJECT"))
         & geometry.isNotNull()
-        & (_is_null(geometry) | _geometry(geometry) | F.coalesce(_collection(geometry), F.lit(False)))
+        & (_is_null(geometry) | _valid_geometry(geometry)
+           | F.coalesce(_valid_collection(geometry), F.lit(False)))
         & (feature_id.isNull() | _is_number(feature_id) | (_kind(feature_id) == "STRING"))
     )
 
@@ -197,13 +199,14 @@ def _document_rule(v: Column, geojson_type: str) -> Column:
     if geojson_type in _COORDINATE_RULES:
         return _simple(v, geojson_type)
     if geojson_type == "Geometry":
-        return _geometry(v)
+        return _valid_geometry(v)
     if geojson_type == "GeometryCollection":
-        return _collection(v)
+        return _valid_collection(v)
     if geojson_type == "Feature":
-        return _feature(v)
+        return _valid_feature(v)
     if geojson_type == "FeatureCollection":
-        return _typed_object(v, "FeatureCollection") & _all(_field(v, "features"), 0, _feature)
+        features = _field(v, "features")
+        return _typed_object(v, "FeatureCollection") & _all(features, 0, _valid_feature)
     raise KeyError(geojson_type)
 
 
