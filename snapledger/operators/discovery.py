@@ -29,9 +29,13 @@ def snapshot_table_name(profile: SnapshotProfile, year: F.Column, token: F.Colum
 
 
 def snapshot_candidates(lake_files: DataFrame, profile: SnapshotProfile) -> DataFrame:
-    """Distinct listing tables that discovery considers, with year and token cut out."""
+    """Listing rows that discovery considers, with year and token cut out.
+
+    One row per listed file; callers aggregate, so repeated files of a table
+    need no separate distinct (and no extra shuffle).
+    """
     return (
-        lake_tables(lake_files)
+        lake_files
         .where(F.col("table_schema").rlike(STATE_PATTERN)
                & F.col("table_name").rlike(profile.name_pattern))
         .select(
@@ -95,10 +99,10 @@ def late_snapshot_arrivals(lake_files: DataFrame, profile: SnapshotProfile) -> D
 
     ``arrived_at`` is the first landing time of the snapshot's own files.  A
     snapshot is late when a greater token of the same (state, year) arrived
-    strictly earlier; ``overtaken_by`` is the smallest such token.  A reverse
-    running minimum over the chain finds, for each snapshot, the earliest
-    arrival among all later tokens; the chain is one window partition, bounded
-    by the number of versions of one state and year.
+    strictly earlier; ``overtaken_by`` is the smallest such token.  The window
+    is one version chain (the downloads of one state and year, a short list
+    that grows with the listing, not with the data); each snapshot sees the
+    (token, arrival) pairs of the greater tokens of its chain.
     """
     snaps = discover_snapshots(lake_files, profile).where("table_exists")
     arrivals = (
@@ -108,9 +112,6 @@ def late_snapshot_arrivals(lake_files: DataFrame, profile: SnapshotProfile) -> D
     timed = snaps.join(arrivals, ["state", "table_name"], "inner")
     later = (Window.partitionBy("state", "year").orderBy(F.col("token").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
-    # Among greater tokens, the smallest one that arrived before this snapshot:
-    # collect (token, arrived_at) of later versions, keep the earlier ones,
-    # and take the least token.  Chains hold a handful of versions.
     with_later = timed.withColumn(
         "later_versions",
         F.collect_list(F.struct("token", "arrived_at")).over(later))

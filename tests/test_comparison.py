@@ -124,3 +124,15 @@ def test_row_and_segment_changes(spark, workdir):
                         "c": ("added", [])}
     jaccard = change_jobs.snapshot_similarity_estimate(spark, workdir).collect()[0].jaccard
     assert jaccard == pytest.approx(2 / 5)
+
+
+def test_hot_group_of_copies(spark, workdir):
+    # A third of all rows are copies of one row; the counts must stay exact.
+    hot = [A] * 3000
+    rest = [{"tmc": f"s{i}", "miles": float(i)} for i in range(6000)]
+    write_lake(spark, workdir, {PREV: hot + rest, CUR: hot[:2999] + rest + [B]},
+               columns={PREV: ["tmc", "miles"], CUR: ["tmc", "miles"]})
+    row = [r for r in change_jobs.classify_snapshots_symmetric(spark, workdir).collect()
+           if r.token == "20210201t000000"][0]
+    assert (row.previous_version_comparison, row.n_removed, row.n_added) == (
+        "DATA_CHANGED", 1, 1)
