@@ -20,7 +20,7 @@ from snapledger.plans.registry_jobs import (check_source_names, registered_sourc
                                             sources_of, views_of)
 from snapledger.profiles import IDENTIFICATION, METADATA, SnapshotProfile
 from snapledger.session import checked_broadcast, new_output_path
-from snapledger.sources.registry import SOURCES_SCHEMA, VIEW_COLUMNS, VIEWS_SCHEMA
+from snapledger.sources.registry import SOURCES_SCHEMA, VIEW_COLUMNS, VIEWS_SCHEMA, conform
 from snapledger.sources.storage import write_new_table
 
 SNAPSHOT = ["state", "year", "token"]
@@ -112,16 +112,25 @@ def preview_identification_view_rows(spark: SparkSession, root: str) -> DataFram
 
 
 def register(spark: SparkSession, root: str, profile: SnapshotProfile,
-             skip_registered: bool = False) -> DataFrame:
-    """Append a view row per discovered snapshot and write a new registry_views table."""
+             skip_registered: bool = False, views: DataFrame | None = None,
+             sources: DataFrame | None = None, output: str | None = None) -> DataFrame:
+    """Append a view row per discovered snapshot and write a new registry_views table.
+
+    ``views`` and ``sources`` default to the registry tables of ``root``;
+    pass the output of an earlier run to continue from it.  The result is
+    written to ``output`` (a new location, by default under the shared
+    folder) and read back.
+    """
     inputs = CatalogInputs(spark, root)
-    views = views_of(inputs)
-    source_id = registry.resolve_source_id(sources_of(inputs), profile.source_name)
+    views = views_of(inputs) if views is None else conform(views, VIEWS_SCHEMA)
+    sources = sources_of(inputs) if sources is None else conform(sources, SOURCES_SCHEMA)
+    source_id = registry.resolve_source_id(sources, profile.source_name)
     new_rows = view_rows(inputs, profile, source_id)
     if skip_registered:
         new_rows = unregistered(new_rows, views)
     result = appended_views(views, new_rows)
-    return write_new_table(result, new_output_path(spark, "registry_views"), VIEWS_SCHEMA)
+    target = output or new_output_path(spark, "registry_views")
+    return write_new_table(result, target, VIEWS_SCHEMA)
 
 
 def register_identification_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,17 @@ def test_timestamp_tokens(spark):
                     token_timestamp(METADATA, F.col("b")).alias("b")).collect()
     assert got[0].a == got[0].b == datetime.datetime(2021, 3, 15, 10, 15)
     assert got[1].a is None and got[1].b is None
+
+
+def test_register_new_is_restart_safe(spark, data_dir):
+    from snapledger.plans import registration
+    from snapledger.profiles import IDENTIFICATION
+    root = f"{data_dir}/sf0.001"
+    first = registration.register_new_identification_snapshots(spark, root)
+    again = registration.register(spark, root, IDENTIFICATION, skip_registered=True,
+                                  views=first)
+    assert sorted(again.collect()) == sorted(first.collect())
+    original_max = spark.read.parquet(f"{root}/registry_views.parquet").agg(F.max("id")).first()[0]
+    keys = [(r.source_id, r.data_table) for r in first.where(F.col("id") > original_max).collect()]
+    assert keys
+    assert len(keys) == len(set(keys))
