@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same bag of rows as DuckDB.
+"""Every query with expected-result SQL returns the same bag of rows as DuckDB.
 
 The SQL states each result the plain way (EXCEPT ALL per pair, correlated
 counts, window ranks), independently of the Spark plans.
@@ -41,7 +41,7 @@ def duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"
     if not Path(root).exists():
         pytest.skip(f"no {folder} data")
