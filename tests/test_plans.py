@@ -80,3 +80,16 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert schemas
     for line in schemas:
         assert line.strip() == "ReadSchema: struct<table_schema:string,table_name:string,tmc:string>"
+
+
+def test_partitioned_rows_are_pruned_by_the_catalogue(spark, data_dir, scratch):
+    from snapledger.plans import profile_jobs
+    src = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="partitioned-", dir=scratch)
+    for name in ("lake_files", "lake_columns"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    spark.read.parquet(f"{src}/tmc_identification_rows.parquet").write \
+        .partitionBy("table_schema", "table_name").parquet(f"{root}/tmc_identification_rows")
+    pruned = profile_jobs.current_segments(spark, root)
+    assert "dynamicpruningexpression" in plan_text(pruned)
+    assert pruned.count() == profile_jobs.current_segments(spark, src).count()
