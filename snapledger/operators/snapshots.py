@@ -114,9 +114,11 @@ def scan_snapshots(rows: DataFrame, catalog: DataFrame, profile: SnapshotProfile
         F.col("state").alias("snapshot_state"), F.col("year").alias("snapshot_year"),
         F.col("token").alias("snapshot_token"), *flags, *keep)
     joined = rows.join(checked_broadcast(lookup), ["table_schema", "table_name"], "inner")
+    present = set(rows.columns)
     data = []
     for c, dtype in profile.data_columns:
-        value = F.col(f"`{c}`").cast(dtype)
+        # A profile column the stored rows lack reads as null, like an unlisted one.
+        value = F.col(f"`{c}`").cast(dtype) if c in present else F.lit(None).cast(dtype)
         data.append(F.when(F.col(has_flag(c)), value).alias(profile.output_name(c)))
     return joined.select(F.col("snapshot_state").alias("state"),
                          F.col("snapshot_year").alias("year"),

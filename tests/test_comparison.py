@@ -136,3 +136,15 @@ def test_hot_group_of_copies(spark, workdir):
            if r.token == "20210201t000000"][0]
     assert (row.previous_version_comparison, row.n_removed, row.n_added) == (
         "DATA_CHANGED", 1, 1)
+
+
+def test_rows_table_without_some_columns(spark, workdir):
+    write_lake(spark, workdir, {PREV: [A], CUR: [A]}, columns={PREV: COLS, CUR: COLS})
+    rows = spark.read.parquet(f"{workdir}/tmc_identification_rows.parquet").drop("nhs_pct", "zip")
+    thin = f"{workdir}/thin"
+    rows.write.parquet(f"{thin}/tmc_identification_rows.parquet")
+    for name in ("lake_files", "lake_columns"):
+        spark.read.parquet(f"{workdir}/{name}.parquet").write.parquet(f"{thin}/{name}.parquet")
+    labels = {r.token: r.previous_version_comparison
+              for r in change_jobs.classify_identification_snapshots(spark, thin).collect()}
+    assert labels["20210201t000000"] == "UNCHANGED"
