@@ -74,11 +74,17 @@ def write_batch_version(df: DataFrame, base: str, batch_id: int) -> str:
 
 def latest_batch_path(spark: SparkSession, base: str, before: int | None = None) -> str | None:
     """The committed batch version with the greatest id (below ``before`` if given)."""
+    batches = committed_batches(spark, base, before)
+    return batches[max(batches)] if batches else None
+
+
+def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> dict[int, str]:
+    """Committed batch versions under ``base``: batch id to one committed attempt's path."""
     jvm_path, fs = _filesystem(spark, base)
     if not fs.exists(jvm_path):
-        return None
-    best = None
-    for status in fs.listStatus(jvm_path):
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(jvm_path), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("batch=")):
             continue
@@ -87,6 +93,5 @@ def latest_batch_path(spark: SparkSession, base: str, before: int | None = None)
             continue
         if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
-        if best is None or batch_id > best[0]:
-            best = (batch_id, f"{base.rstrip('/')}/{name}")
-    return best[1] if best else None
+        found.setdefault(batch_id, f"{base.rstrip('/')}/{name}")
+    return found

@@ -11,7 +11,8 @@ The file listing is read as a stream.  Every micro-batch:
    the stream added before keep their id and take the new fields, new
    snapshots get ids above the current maximum, and rows registered before
    the stream started are never touched;
-4. writes the listing and the views as one new committed state version.
+4. writes the batch's listing rows and the new views as the batch's state;
+   the views version is written last and marks the batch as committed.
 
 A batch reads only the state committed by earlier batches, so running it
 again after a failure gives the same state; the checkpoint makes a restart
@@ -31,7 +32,7 @@ from snapledger.plans.registry_jobs import sources_of, views_of
 from snapledger.profiles import IDENTIFICATION, SnapshotProfile
 from snapledger.session import new_output_path
 from snapledger.sources.registry import VIEW_COLUMNS, VIEWS_SCHEMA, conform
-from snapledger.sources.storage import latest_batch_path, write_batch_version
+from snapledger.sources.storage import committed_batches, write_batch_version
 from snapledger.streaming.sources import stream_table
 
 LISTING_COLUMNS = ["path", "table_schema", "table_name", "modified_at", "size_bytes"]
@@ -48,51 +49,41 @@ def _chain_keys(listing: DataFrame, profile: SnapshotProfile) -> DataFrame:
 
 
 class RegistrationState:
-    """Committed state of the registration stream: listing seen so far and views."""
+    """Committed state of the registration stream.
+
+    ``<base>/listing`` holds, per micro-batch, only the snapshot-like listing
+    rows that batch brought; ``<base>/views`` holds the registry views after
+    each batch.  A batch counts once its views version is committed, so a
+    listing part of a batch that failed before that is ignored and written
+    again when the batch is re-run.
+    """
 
     def __init__(self, spark: SparkSession, base: str, original_views: DataFrame):
         self.spark = spark
         self.base = base.rstrip("/")
         self.original_views = original_views
 
-    def load(self, before: int) -> tuple[DataFrame | None, DataFrame]:
-        path = latest_batch_path(self.spark, f"{self.base}/state", before=before)
-        if path is None:
+    def load(self, before: int | None) -> tuple[DataFrame | None, DataFrame]:
+        views_versions = committed_batches(self.spark, f"{self.base}/views", before)
+        if not views_versions:
             return None, self.original_views.withColumn("by_stream", F.lit(False))
-        state = self.spark.read.parquet(path)
-        listing = state.where(F.col("kind") == "listing").select("listing.*")
-        views = state.where(F.col("kind") == "view").select("view.*", "by_stream")
+        views = self.spark.read.parquet(views_versions[max(views_versions)])
+        parts = committed_batches(self.spark, f"{self.base}/listing", before)
+        paths = [path for batch_id, path in parts.items() if batch_id in views_versions]
+        listing = self.spark.read.parquet(*paths) if paths else None
         return listing, views
 
-    def save(self, listing: DataFrame, views: DataFrame, batch_id: int) -> None:
-        view_struct = F.struct(*[F.col(c) for c in VIEW_COLUMNS])
-        listing_struct = F.struct(*[F.col(c) for c in LISTING_COLUMNS])
-        rows = (
-            listing.select(F.lit("listing").alias("kind"), listing_struct.alias("listing"),
-                           F.lit(None).cast(view_struct_type()).alias("view"),
-                           F.lit(None).cast("boolean").alias("by_stream"))
-            .unionByName(views.select(
-                F.lit("view").alias("kind"),
-                F.lit(None).cast(listing_struct_type(listing)).alias("listing"),
-                view_struct.alias("view"), "by_stream"))
-        )
-        write_batch_version(rows, f"{self.base}/state", batch_id)
+    def save(self, fresh_listing: DataFrame, views: DataFrame, batch_id: int) -> None:
+        write_batch_version(fresh_listing.select(*LISTING_COLUMNS), f"{self.base}/listing",
+                            batch_id)
+        write_batch_version(views.select(*VIEW_COLUMNS, "by_stream"), f"{self.base}/views",
+                            batch_id)
 
     def current_views(self) -> DataFrame:
         _, views = self.load(before=None)
         return views.select(*VIEW_COLUMNS)
 
 
-def view_struct_type() -> str:
-    return "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}"
-                                for f in VIEWS_SCHEMA.fields) + ">"
-
-
-def listing_struct_type(listing: DataFrame) -> str:
-    types = dict(listing.dtypes)
-    return "struct<" + ",".join(f"{c}:{types[c]}" for c in LISTING_COLUMNS) + ">"
-
-
 def process_batch(state: RegistrationState, inputs: CatalogInputs, batch: DataFrame,
                   batch_id: int, profile: SnapshotProfile = IDENTIFICATION) -> None:
     """Fold one micro-batch of listing rows into the committed registration state."""
@@ -129,7 +120,7 @@ def process_batch(state: RegistrationState, inputs: CatalogInputs, batch: DataFr
         .unionByName(conform(updated, VIEWS_SCHEMA).withColumn("by_stream", F.lit(True)))
         .unionByName(conform(numbered, VIEWS_SCHEMA).withColumn("by_stream", F.lit(True)))
     )
-    state.save(listing, views, batch_id)
+    state.save(fresh, views, batch_id)
 
 
 def run_registration_stream(spark: SparkSession, root: str, listing: DataFrame, base: str,
