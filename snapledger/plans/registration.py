@@ -41,18 +41,18 @@ def require_geography(codes: DataFrame) -> None:
 
 
 def view_rows(inputs: CatalogInputs, profile: SnapshotProfile, source_id: int,
-              check: bool = True, chains: DataFrame | None = None,
+              check: bool = True, states: DataFrame | None = None,
               existing_only: bool = False) -> DataFrame:
     """The registry view row of every discovered snapshot of ``profile`` (no id yet).
 
     With ``check`` the table-existence and geography checks run first and
-    raise on a failure.  ``chains`` (state, year) limits the work to those
-    version chains; ``existing_only`` leaves out snapshots whose table is not
+    raise on a failure.  ``states`` (one column, state) limits the work to
+    those states; ``existing_only`` leaves out snapshots whose table is not
     listed (yet), instead of failing.
     """
     catalog = inputs.catalog(profile)
-    if chains is not None:
-        catalog = catalog.join(checked_broadcast(chains), ["state", "year"], "left_semi")
+    if states is not None:
+        catalog = catalog.join(checked_broadcast(states), ["state"], "left_semi")
     if check:
         require_existing_tables(catalog)
     labels = comparison.classify_snapshots(inputs.rows(profile), catalog, profile)

@@ -4,10 +4,10 @@ The file listing is read as a stream.  Every micro-batch:
 
 1. adds the batch's snapshot-like listing rows to the listing seen so far
    (kept with the committed state, deduplicated by file path);
-2. finds the version chains the batch touches and recomputes discovery,
-   comparison and labels for those chains only, against everything seen so
-   far, so a snapshot that lands late re-labels its successor;
-3. upserts the view rows of those chains by (source_id, data_table): rows
+2. finds the states the batch touches and recomputes discovery, comparison,
+   labels and version numbers for those states only, against everything seen
+   so far, so a snapshot that lands late re-labels its successor;
+3. upserts the view rows of those states by (source_id, data_table): rows
    the stream added before keep their id and take the new fields, new
    snapshots get ids above the current maximum, and rows registered before
    the stream started are never touched;
@@ -38,12 +38,17 @@ from snapledger.streaming.sources import stream_table
 LISTING_COLUMNS = ["path", "table_schema", "table_name", "modified_at", "size_bytes"]
 
 
-def _chain_keys(listing: DataFrame, profile: SnapshotProfile) -> DataFrame:
+def _touched_states(listing: DataFrame, profile: SnapshotProfile) -> DataFrame:
+    """States whose snapshots a batch of listing rows touches.
+
+    Labels depend only on a version chain, but the registry's version number
+    is the rank of the year among all years of the state, so every chain of
+    a touched state is recomputed.
+    """
     return (
         listing.where(F.col("table_schema").rlike(STATE_PATTERN)
                       & F.col("table_name").rlike(profile.name_pattern))
-        .select(F.col("table_schema").alias("state"),
-                F.substring("table_name", profile.year_start, 4).cast("smallint").alias("year"))
+        .select(F.col("table_schema").alias("state"))
         .distinct()
     )
 
@@ -92,12 +97,12 @@ def process_batch(state: RegistrationState, inputs: CatalogInputs, batch: DataFr
                         & F.col("table_name").rlike(profile.name_pattern)).select(*LISTING_COLUMNS)
     listing = fresh if listing_before is None else listing_before.unionByName(fresh)
     listing = listing.dropDuplicates(["path"])
-    touched = _chain_keys(fresh, profile)
+    touched = _touched_states(fresh, profile)
 
     scoped = CatalogInputs(inputs.spark, inputs.root)
     scoped.lake_files = listing
     source_id = registry.resolve_source_id(sources_of(inputs), profile.source_name)
-    candidates = view_rows(scoped, profile, source_id, check=False, chains=touched,
+    candidates = view_rows(scoped, profile, source_id, check=False, states=touched,
                            existing_only=True)
 
     original = views_before.where(~F.col("by_stream"))

@@ -103,3 +103,29 @@ def test_registration_stream_relabels_successor_of_late_snapshot(spark, workdir)
     assert len({i for i, _ in second.values()}) == 3
     assert all(i > 40 for i, _ in second.values())
     assert run() == second
+
+
+def test_registration_stream_over_several_batches_matches_batch_job(spark, data_dir, workdir):
+    from snapledger.plans import registration
+    root = f"{data_dir}/sf0.001"
+    listing = f"{workdir}/listing"
+    files = spark.read.parquet(f"{root}/lake_files.parquet")
+    # Files land in four groups, in path order rather than time order, so that
+    # older versions of a chain often arrive after newer ones.
+    ranked = files.withColumn("group", F.abs(F.hash("path")) % 4)
+    for g in range(4):
+        ranked.where(F.col("group") == g).drop("group").coalesce(1).write.mode("append") \
+            .parquet(listing)
+    stream = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(listing)
+    _, state = registration_stream.run_registration_stream(spark, root, stream,
+                                                          f"{workdir}/stream")
+    streamed = state.current_views()
+    batch = registration.register_new_identification_snapshots(spark, root)
+    cols = [c for c in batch.columns if c != "id"]
+    assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+    assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+    original_max = spark.read.parquet(f"{root}/registry_views.parquet").agg(F.max("id")).first()[0]
+    new_ids = [r.id for r in streamed.where(F.col("id") > original_max).collect()]
+    assert len(new_ids) == len(set(new_ids)) == batch.count() - streamed.where(
+        F.col("id") <= original_max).count()
