@@ -129,3 +129,21 @@ def test_registration_stream_over_several_batches_matches_batch_job(spark, data_
     new_ids = [r.id for r in streamed.where(F.col("id") > original_max).collect()]
     assert len(new_ids) == len(set(new_ids)) == batch.count() - streamed.where(
         F.col("id") <= original_max).count()
+
+
+def test_discovery_stream_over_several_batches_matches_batch_job(spark, data_dir, workdir):
+    root = f"{data_dir}/sf0.001"
+    listing = f"{workdir}/listing"
+    files = spark.read.parquet(f"{root}/lake_files.parquet")
+    ranked = files.withColumn("group", F.abs(F.hash("path")) % 5)
+    for g in range(5):
+        ranked.where(F.col("group") == g).drop("group").coalesce(1).write.mode("append") \
+            .parquet(listing)
+    stream = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 2) \
+        .parquet(listing)
+    out = f"{workdir}/out"
+    discovery_stream.run_discovery_stream(spark, stream, out, f"{workdir}/ck")
+    streamed = discovery_stream.read_discovered(spark, out)
+    batch = discover_snapshots(files, IDENTIFICATION)
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
