@@ -40,8 +40,8 @@ def lake_with_pairs(spark, scratch, n_versions: int) -> str:
 
 def row_side_exchanges(spark, root) -> int:
     inputs = CatalogInputs(spark, root)
-    counts = comparison.paired_row_counts(inputs.rows(IDENTIFICATION),
-                                          inputs.catalog(IDENTIFICATION), IDENTIFICATION)
+    rows = inputs.table(IDENTIFICATION.rows_table)
+    counts = comparison.paired_row_counts(rows, inputs.catalog(IDENTIFICATION), IDENTIFICATION)
     changes = comparison.pair_change_counts(counts)
     text = plan_text(changes).split("\n\n")[0]
     return text.count("Exchange hashpartitioning") + text.count("Exchange (")
