@@ -129,13 +129,14 @@ def process_batch(state: RegistrationState, inputs: CatalogInputs, batch: DataFr
 
 
 def run_registration_stream(spark: SparkSession, root: str, listing: DataFrame, base: str,
-                            available_now: bool = True):
+                            available_now: bool = True,
+                            profile: SnapshotProfile = IDENTIFICATION):
     """Start the registration stream keeping its state and checkpoint under ``base``."""
     inputs = CatalogInputs(spark, root)
     state = RegistrationState(spark, base, views_of(inputs))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(state, inputs, batch, batch_id)
+        process_batch(state, inputs, batch, batch_id, profile)
 
     writer = (listing.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{base}/checkpoint"))
