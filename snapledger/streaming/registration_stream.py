@@ -29,7 +29,7 @@ from snapledger.operators.discovery import STATE_PATTERN
 from snapledger.plans.inputs import CatalogInputs
 from snapledger.plans.registration import view_rows
 from snapledger.plans.registry_jobs import sources_of, views_of
-from snapledger.profiles import IDENTIFICATION, SnapshotProfile
+from snapledger.profiles import IDENTIFICATION, METADATA, SnapshotProfile
 from snapledger.session import new_output_path
 from snapledger.sources.registry import VIEW_COLUMNS, VIEWS_SCHEMA, conform
 from snapledger.sources.storage import committed_batches, write_batch_version
@@ -153,3 +153,11 @@ def stream_register_identification_snapshots(spark: SparkSession, root: str) ->
     listing = stream_table(spark, root, "lake_files")
     _, state = run_registration_stream(spark, root, listing, base)
     return state.current_views()
+
+
+def stream_register_metadata_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Register metadata snapshots from the listing read as a stream."""
+    base = new_output_path(spark, "stream_register_metadata_snapshots")
+    listing = stream_table(spark, root, "lake_files")
+    _, state = run_registration_stream(spark, root, listing, base, profile=METADATA)
+    return state.current_views()
