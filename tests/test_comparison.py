@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from helpers import write_lake
 from snapledger.plans import change_jobs
 
+# Made-up road segment rows for the test.
 A = {"tmc": "a", "miles": 1.0, "download_timestamp": datetime.datetime(2021, 1, 1)}
 B = {"tmc": "b", "miles": 2.0, "download_timestamp": datetime.datetime(2021, 1, 1)}
 C = {"tmc": "c", "miles": 3.0, "download_timestamp": datetime.datetime(2021, 1, 1)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.geojson import is_multilinestring
 
+# Made-up GeoJSON documents for the test; several are malformed on purpose.
 LINE = "[[1.5,2],[3,4]]"
 CASES = [
     ('{"type":"MultiLineString","coordinates":[' + LINE + "]}", True),
@@ -41,6 +42,7 @@ def test_validation(results, i):
     assert results[i] is CASES[i][1]
 
 
+# Made-up documents of the other GeoJSON types, valid and invalid, for the test.
 OTHER_CASES = [
     ("Point", '{"type":"Point","coordinates":[1,2,3]}', True),
     ("Point", '{"type":"Point","coordinates":[1]}', False),

@@ -24,6 +24,7 @@ def descriptors(spark, rows):
 
 
 def test_register_sources_ignores_known_and_repeated_names(spark):
+    # Made-up sources and descriptors, with case and blank variants of names.
     current = sources(spark, [(3, "A", "DAILY"), (7, "B", None)])
     incoming = descriptors(spark, [
         (1, "B", "X", None, None, None), (2, "C", "M", ["r"], "first", ["s"]),
