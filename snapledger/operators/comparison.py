@@ -236,8 +236,11 @@ def segment_changes(rows: DataFrame, catalog: DataFrame, profile: SnapshotProfil
                                     .alias("v")),
                            {"ignoreNullFields": "false"}).alias("value"))
         for c in value_cols])
+    # The segment key is compared null-safely: a null tmc is a segment too.
+    on_segment = [counts[c] == modified[c] for c in PAIR] + [
+        counts["tmc"].eqNullSafe(modified["tmc"])]
     column_changes = (
-        counts.join(modified, PAIR + ["tmc"], "left_semi")
+        counts.join(modified, on_segment, "left_semi")
         .select(*PAIR, "tmc", (F.col("n_prev") > 0).alias("p"), (F.col("n_cur") > 0).alias("c"),
                 F.explode(cells).alias("cell"))
         .groupBy(*PAIR, "tmc", F.col("cell.column").alias("column"), F.col("cell.value"))

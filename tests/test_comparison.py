@@ -149,3 +149,38 @@ def test_rows_table_without_some_columns(spark, workdir):
     labels = {r.token: r.previous_version_comparison
               for r in change_jobs.classify_identification_snapshots(spark, thin).collect()}
     assert labels["20210201t000000"] == "UNCHANGED"
+
+
+def brute_segment_changes(prev, cur, cols):
+    """Segment changes computed directly from Python lists, for comparison."""
+    def key(r):
+        return tuple(None if r[c] is None else (r[c] + 0.0 if c == "miles" else r[c])
+                     for c in cols)
+    out = {}
+    segments = {r["tmc"] for r in prev} | {r["tmc"] for r in cur}
+    for tmc in segments:
+        p = Counter(key(r) for r in prev if r["tmc"] == tmc)
+        c = Counter(key(r) for r in cur if r["tmc"] == tmc)
+        if p == c:
+            continue
+        if not p:
+            out[tmc] = ("added", [])
+        elif not c:
+            out[tmc] = ("removed", [])
+        else:
+            changed = sorted(col for i, col in enumerate(cols) if col != "tmc"
+                             and {k[i] for k in p} != {k[i] for k in c})
+            out[tmc] = ("modified", changed)
+    return out
+
+
+@settings(max_examples=12, deadline=None)
+@given(prev=st.lists(row_strategy, max_size=6), cur=st.lists(row_strategy, max_size=6))
+def test_segment_changes_equal_brute_force(spark, scratch, prev, cur):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="seg-", dir=scratch)
+    cols = ["tmc", "miles", "road"]
+    write_lake(spark, root, {PREV: prev, CUR: cur}, columns={PREV: cols, CUR: cols})
+    got = {r.tmc: (r.change, r.changed_columns) for r in
+           change_jobs.segment_changes_between_versions(spark, root).collect()}
+    assert got == brute_segment_changes(prev, cur, ["tmc", "road", "miles"])
