@@ -184,3 +184,28 @@ def test_segment_changes_equal_brute_force(spark, scratch, prev, cur):
     got = {r.tmc: (r.change, r.changed_columns) for r in
            change_jobs.segment_changes_between_versions(spark, root).collect()}
     assert got == brute_segment_changes(prev, cur, ["tmc", "road", "miles"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(prev=st.lists(row_strategy, max_size=6), cur=st.lists(row_strategy, max_size=6))
+def test_row_changes_equal_counter_differences(spark, scratch, prev, cur):
+    import json
+    import tempfile
+    root = tempfile.mkdtemp(prefix="rows-", dir=scratch)
+    cols = ["tmc", "miles", "road"]
+    write_lake(spark, root, {PREV: prev, CUR: cur}, columns={PREV: cols, CUR: cols})
+
+    def key(r):
+        return (r["tmc"], None if r["miles"] is None else r["miles"] + 0.0, r["road"])
+
+    p, c = Counter(map(key, prev)), Counter(map(key, cur))
+    expected = Counter()
+    for k, n in (p - c).items():
+        expected[("removed", k)] = n
+    for k, n in (c - p).items():
+        expected[("added", k)] = n
+    got = Counter()
+    for r in change_jobs.snapshot_row_changes(spark, root).collect():
+        doc = json.loads(r.row_json)
+        got[(r.side, (doc["tmc"], doc["miles"], doc["road"]))] = r.n
+    assert got == expected
