@@ -68,3 +68,31 @@ def test_discovery_matches_direct_rules(spark, parts):
                     assert reported[(schema, name)] == "collapsed"
                 else:
                     assert (schema, name) not in reported
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["ny", "nj"]), st.sampled_from(["2020", "2021"]),
+                          st.integers(1, 6), st.integers(0, 20), st.booleans()),
+                min_size=1, max_size=14))
+def test_late_arrivals_match_direct_rules(spark, files):
+    rows = []
+    for i, (state, year, month, hours, bak) in enumerate(files):
+        name = f"tmc_identification_{year}_v2021{month:02d}01t000000" + ("_bak" if bak else "")
+        landed = datetime.datetime(2024, 1, 1) + datetime.timedelta(hours=hours)
+        rows.append((f"warehouse/{state}/{name}/part-{i}.parquet", state, name, landed, 1))
+    listing = spark.createDataFrame(rows, LAKE_FILES_DDL)
+    arrived = {}
+    for _, state, name, landed, _ in rows:
+        if name.endswith("_bak"):
+            continue
+        key = (state, int(name[19:23]), name[25:40])
+        arrived[key] = min(arrived.get(key, landed), landed)
+    expected = {}
+    for (state, year, token), at in arrived.items():
+        later = [t for (s, y, t), a in arrived.items()
+                 if s == state and y == year and t > token and a < at]
+        if later:
+            expected[(state, year, token)] = (at, min(later))
+    got = {(r.state, r.year, r.token): (r.arrived_at, r.overtaken_by) for r in
+           discovery.late_snapshot_arrivals(listing, IDENTIFICATION).collect()}
+    assert got == expected
