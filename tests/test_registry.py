@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from snapledger.operators import registry
@@ -127,3 +129,28 @@ def test_register_new_is_restart_safe(spark, data_dir):
     keys = [(r.source_id, r.data_table) for r in first.where(F.col("id") > original_max).collect()]
     assert keys
     assert len(keys) == len(set(keys))
+
+NAMES = st.sampled_from(["A", "a", "A ", "B", "C"])
+
+
+@settings(max_examples=8, deadline=None)
+@given(registered=st.lists(NAMES, max_size=3, unique=True),
+       incoming=st.lists(NAMES, max_size=6))
+def test_register_sources_matches_direct_rules(spark, registered, incoming):
+    # Made-up source names for the test.
+    current = sources(spark, [(10 + i, n, None) for i, n in enumerate(registered)])
+    descs = descriptors(spark, [(i + 1, n, None, None, None, None)
+                                for i, n in enumerate(incoming)])
+    out = registry_jobs.registered_sources(current, descs)
+    taken, expected = set(registered), {}
+    next_id = 10 + len(registered) if registered else 1
+    for n in incoming:
+        if n not in taken:
+            taken.add(n)
+            expected[next_id] = n
+            next_id += 1
+    original_ids = {10 + i for i in range(len(registered))}
+    rows = out.collect()
+    assert {r.id: r.name for r in rows if r.id in original_ids} == {
+        10 + i: n for i, n in enumerate(registered)}
+    assert {r.id: r.name for r in rows if r.id not in original_ids} == expected
