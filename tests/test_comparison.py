@@ -8,6 +8,7 @@ arithmetic on the projected rows.
 from __future__ import annotations
 
 import datetime
+import math
 from collections import Counter
 
 import pytest
@@ -209,3 +210,37 @@ def test_row_changes_equal_counter_differences(spark, scratch, prev, cur):
         doc = json.loads(r.row_json)
         got[(r.side, (doc["tmc"], doc["miles"], doc["road"]))] = r.n
     assert got == expected
+
+
+profile_row = st.fixed_dictionaries({
+    "tmc": st.sampled_from(["a", "b"]),
+    "miles": st.sampled_from([0.0, -0.0, float("nan"), 1.5, None]),
+    "route_numbers": st.sampled_from([["1", "2"], ["2", "1"], [], None, ["1", "2"]]),
+})
+
+
+def value_key(v):
+    """A value as Spark compares it: floats by value, NaN equal to NaN."""
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else v + 0.0
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(profile_row, min_size=1, max_size=8))
+def test_column_profile_equals_direct_counts(spark, scratch, rows):
+    import tempfile
+    from snapledger.plans import profile_jobs
+    root = tempfile.mkdtemp(prefix="prof-", dir=scratch)
+    cols = ["tmc", "miles", "route_numbers"]
+    write_lake(spark, root, {PREV: rows}, columns={PREV: cols})
+    got = {r.column_name: (r.n_rows, r.n_null, r.n_distinct)
+           for r in profile_jobs.snapshot_column_profile(spark, root).collect()}
+    expected = {}
+    for c in cols:
+        values = [r[c] for r in rows]
+        present = {value_key(v) for v in values if v is not None}
+        expected[c] = (len(rows), sum(v is None for v in values), len(present))
+    assert got == expected
