@@ -244,3 +244,20 @@ def test_column_profile_equals_direct_counts(spark, scratch, rows):
         present = {value_key(v) for v in values if v is not None}
         expected[c] = (len(rows), sum(v is None for v in values), len(present))
     assert got == expected
+
+
+def test_distinct_estimates_within_five_percent(spark, workdir):
+    from snapledger.plans import profile_jobs
+    rows = [{"tmc": f"s{i}", "miles": float(i % 997)} for i in range(60000)]
+    write_lake(spark, workdir, {PREV: rows, CUR: []},
+               columns={PREV: ["tmc", "miles"], CUR: ["tmc", "miles"]})
+    segments = {r.token: (r.n_rows, r.n_segments) for r in
+                profile_jobs.approx_distinct_segments_per_snapshot(spark, workdir).collect()}
+    n_rows, n_segments = segments["20210101t000000"]
+    assert n_rows == 60000 and abs(n_segments - 60000) <= 0.05 * 60000
+    assert segments["20210201t000000"] == (0, 0)
+    columns = {(r.token, r.column_name): r.n_distinct for r in
+               profile_jobs.approx_column_distinct_counts(spark, workdir).collect()}
+    assert abs(columns[("20210101t000000", "tmc")] - 60000) <= 3000
+    assert abs(columns[("20210101t000000", "miles")] - 997) <= 0.05 * 997
+    assert columns[("20210201t000000", "miles")] == 0
