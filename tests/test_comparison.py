@@ -261,3 +261,37 @@ def test_distinct_estimates_within_five_percent(spark, workdir):
     assert abs(columns[("20210101t000000", "tmc")] - 60000) <= 3000
     assert abs(columns[("20210101t000000", "miles")] - 997) <= 0.05 * 997
     assert columns[("20210201t000000", "miles")] == 0
+
+
+def test_identification_metadata_mismatches_rules(spark, workdir):
+    import datetime as dt
+    from helpers import LAKE_COLUMNS_DDL, LAKE_FILES_DDL, rows_ddl
+    from snapledger.plans import profile_jobs
+    from snapledger.profiles import METADATA
+    ident_old = "ny.tmc_identification_2020_v20210101t000000"
+    ident_new = "ny.tmc_identification_2020_v20210301t000000"
+    ident_cols = ["tmc", "road", "county", "thrulanes", "aadt", "miles"]
+    write_lake(spark, workdir, {
+        ident_old: [{"tmc": "a", "road": "Old Rd"}],
+        ident_new: [{"tmc": "a", "road": "Main St", "aadt": 5, "miles": 1.0},
+                    {"tmc": "b", "road": "X"}, {"tmc": "b", "road": "Y"},
+                    {"tmc": "c", "thrulanes": 2, "county": None}],
+    }, columns={ident_old: ident_cols, ident_new: ident_cols})
+    # Made-up metadata snapshot of the same state and year; it does not list aadt.
+    meta = "tmc_metadata_2020_v20210201000000"
+    meta_cols = ["tmc", "roadname", "county", "thrulanes", "miles"]
+    spark.createDataFrame([(f"warehouse/ny/{meta}/part-0.parquet", "ny", meta,
+                            dt.datetime(2024, 2, 1), 1)], LAKE_FILES_DDL) \
+        .write.mode("append").parquet(f"{workdir}/lake_files.parquet")
+    spark.createDataFrame([("ny", meta, c, "text", False, i + 1) for i, c in enumerate(meta_cols)],
+                          LAKE_COLUMNS_DDL).write.mode("append") \
+        .parquet(f"{workdir}/lake_columns.parquet")
+    meta_rows = [{"tmc": "a", "roadname": "Main St ", "miles": 1.0, "aadt": 5},
+                 {"tmc": "b", "roadname": "X"},
+                 {"tmc": "c", "thrulanes": 2, "county": "Kings"}]
+    spark.createDataFrame([tuple(["ny", meta] + [r.get(c) for c in METADATA.column_names])
+                           for r in meta_rows], rows_ddl(METADATA)) \
+        .write.parquet(f"{workdir}/tmc_metadata_rows.parquet")
+    got = {(r.tmc, r.attribute) for r in
+           profile_jobs.identification_metadata_mismatches(spark, workdir).collect()}
+    assert got == {("a", "road"), ("a", "aadt"), ("c", "county")}
