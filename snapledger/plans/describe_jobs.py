@@ -126,13 +126,13 @@ def validated_shapes(shapes: DataFrame) -> DataFrame:
 
 def validate_shapes_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Every shapefile geometry checked against the GeoJSON MultiLineString rules."""
-    shapes = CatalogInputs(spark, root).table("tmc_shapes")
+    shapes = CatalogInputs(spark, root).shapes()
     return validated_shapes(shapes).select("shape_id", "tmc", "shape_year", "is_valid")
 
 
 def shape_validity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per shape year: valid, invalid and missing documents, and segment coverage."""
-    shapes = validated_shapes(CatalogInputs(spark, root).table("tmc_shapes"))
+    shapes = validated_shapes(CatalogInputs(spark, root).shapes())
     return shapes.groupBy("shape_year").agg(
         F.count(F.lit(1)).alias("n_shapes"),
         F.count_if(F.col("is_valid")).alias("n_valid"),
@@ -146,7 +146,7 @@ def shape_validity_summary(spark: SparkSession, root: str) -> DataFrame:
 def segments_without_valid_shape(spark: SparkSession, root: str) -> DataFrame:
     """Segments of each shape year's newest identification snapshot lacking a valid geometry."""
     inputs = CatalogInputs(spark, root)
-    shapes = validated_shapes(inputs.table("tmc_shapes"))
+    shapes = validated_shapes(inputs.shapes())
     years = shapes.select(F.col("shape_year").alias("year")).distinct()
     newest = profiling.newest_per(
         inputs.catalog(IDENTIFICATION).join(years, "year", "left_semi"), ["state", "year"])

@@ -61,6 +61,12 @@ class CatalogInputs:
             self._spread[profile.rows_table] = spread(self.table(profile.rows_table))
         return self._spread[profile.rows_table]
 
+    def shapes(self) -> DataFrame:
+        """The shapefile geometries, spread over the cores like the snapshot rows."""
+        if "tmc_shapes" not in self._spread:
+            self._spread["tmc_shapes"] = spread(self.table("tmc_shapes"))
+        return self._spread["tmc_shapes"]
+
     def catalog(self, profile: SnapshotProfile) -> DataFrame:
         """The per-snapshot catalogue of ``profile`` (see ``snapshot_catalog``).
 
