@@ -25,20 +25,29 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 # In a bucket of up to this many texts all pairs are candidates.  In a larger one every text
-# is compared with this many leaders, until no more than this many are left unlinked.
-SMALL_BUCKET = 32
-LEADERS = 4
+# is compared with a few leaders, and twice as many in every further round, until no more
+# than this many texts are left unlinked.
+SMALL_BUCKET = 64
+LEADERS = 8
+
+# Texts are sketched together in blocks of up to this many bytes and documents.
+BLOCK_BYTES, BLOCK_DOCS = 1 << 17, 4096
+# Of a shingle's hash 52 bits are kept; the document's place in its block stands above them.
+HASH_BITS = 52
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x5851F42D4C957F2D)
-_BASE_INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
+_POWERS = np.cumprod(np.full(4096, _BASE), dtype=np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _byte_values() -> np.ndarray:
@@ -52,96 +61,120 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTES = _byte_values()
+_LETTERS = _BYTES != 0
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest text seen."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def reach(self, n: int) -> None:
-        if n > len(self.up):
-            size = max(n, 1 << 16)
-            self.up = np.cumprod(np.append(np.uint64(1), np.full(size, _BASE)), dtype=np.uint64)
-            self.down = np.cumprod(np.append(np.uint64(1), np.full(size, _BASE_INVERSE)),
-                                   dtype=np.uint64)
-
-
-_POWERS = _Powers()
+def shingle_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the text and hash of every run of ``SHINGLE`` words.
 
-
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """Hash of every run of ``SHINGLE`` words (of all words, if there are fewer)."""
-    values = _BYTES[np.frombuffer(text, dtype=np.uint8)]
-    inside = np.concatenate(([0], (values != 0).view(np.int8), [0]))
-    edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
+    A text with fewer words has one shingle of all its words, and one without
+    words has none.
+    """
+    data = np.frombuffer(b"\n" + b"\n".join(texts), dtype=np.uint8)
+    letter = _LETTERS[data]
+    starts = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    _POWERS.reach(len(values) + 1)
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(
-        values * _POWERS.up[:len(values)], dtype=np.uint64)))
-    words = _mix((sums[ends] - sums[starts]) * _POWERS.down[starts])
-    size = min(SHINGLE, len(words))
-    hashes = np.zeros(len(words) - size + 1, dtype=np.uint64)
-    for i in range(size):
-        hashes = _mix(hashes + words[i:len(words) - size + 1 + i] + _GOLDEN)
-    return hashes
-
-
-def prob_min_hash(items: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """The first item to arrive at every register.
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    # A word reaches to the start of the next one; separators add nothing to its hash.
+    data = data[starts[0]:]
+    offsets = np.arange(len(data)) - np.repeat(
+        starts - starts[0], np.diff(starts, append=starts[0] + len(data)))
+    words = _mix(np.add.reduceat(
+        _BYTES[data] * _POWERS[offsets & (len(_POWERS) - 1)], starts - starts[0]))
+    text_starts = np.cumsum([1] + [len(t) + 1 for t in texts[:-1]])
+    owner = np.searchsorted(text_starts, starts, side="right") - 1
+
+    def combine(runs: list[np.ndarray]) -> np.ndarray:
+        hashes = runs[0].copy()
+        for run in runs[1:]:
+            hashes *= _BASE
+            hashes += run
+        return _mix(hashes)
+
+    n = len(words) - SHINGLE + 1
+    inside = np.flatnonzero(owner[:max(n, 0)] == owner[SHINGLE - 1:])
+    owners, hashes = [owner[inside]], [combine([words[inside + i] for i in range(SHINGLE)])]
+    texts_seen, begin, count = np.unique(owner, return_index=True, return_counts=True)
+    for i in np.flatnonzero(count < SHINGLE):
+        owners.append(texts_seen[i:i + 1])
+        hashes.append(combine([words[j:j + 1] for j in range(begin[i], begin[i] + count[i])]))
+    return np.concatenate(owners), np.concatenate(hashes)
+
+
+def prob_min_hash(owner: np.ndarray, items: np.ndarray, weights: np.ndarray,
+                  n_texts: int, registers: int) -> np.ndarray:
+    """Per text, the first of its items to arrive at every register.
 
     Item i arrives at random registers at times with exponential gaps of mean
-    1/weight.  Arrivals are drawn in blocks; an item is done once its time
-    exceeds the latest first arrival, as it can't win a register any more.
+    1/weight.  An item is done once its time exceeds the latest first arrival
+    at its text's registers, as it can't win one any more.
     """
-    first = np.full(registers, np.inf)
-    winner = np.zeros(registers, dtype=np.uint64)
-    times, drawn = np.zeros(len(items)), 0
+    first = np.full(n_texts * registers, np.inf)
+    winner = np.zeros(n_texts * registers, dtype=np.uint64)
+    times, drawn, block = np.zeros(len(items)), 0, 1
     while len(items):
-        block = max(1, 2 * registers // len(items))
         turns = np.arange(drawn + 1, drawn + block + 1, dtype=np.uint64) * _GOLDEN
-        noise = _mix(items[:, None] + turns[None, :])
+        noise = _mix(items[:, None] + turns)
         gaps = -np.log(((noise >> np.uint64(11)).astype(np.float64) + 1) * 2.0 ** -53)
         arrivals = times[:, None] + np.cumsum(gaps / weights[:, None], axis=1)
-        places = (_mix(noise + _GOLDEN) % np.uint64(registers)).astype(np.int64).ravel()
-        flat = arrivals.ravel()
-        early = np.flatnonzero(flat < first[places])
-        early = early[np.argsort(-flat[early])]  # of two writes to a place the later one stays
-        first[places[early]] = flat[early]
-        winner[places[early]] = items[early // block]
-        times, drawn = arrivals[:, -1], drawn + block
-        active = times < first.max()
-        items, weights, times = items[active], weights[active], times[active]
-    return winner
+        # The bits that the time doesn't use choose the register.
+        places = owner[:, None] * registers + (
+            (noise & np.uint64(2047)) * np.uint64(registers) >> np.uint64(11)).astype(np.int64)
+        np.minimum.at(first, places.ravel(), arrivals.ravel())
+        won, turn = np.nonzero(first[places] == arrivals)
+        winner[places[won, turn]] = items[won]
+        latest = first.reshape(n_texts, registers).max(axis=1)
+        active = np.flatnonzero(arrivals[:, -1] < latest[owner])
+        owner, items, weights = owner[active], items[active], weights[active]
+        times, drawn = arrivals[active, -1], drawn + block
+        if drawn > 2:  # what is left are the items of short texts, which must fill all registers
+            block *= 2
+    return winner.reshape(n_texts, registers)
+
+
+def _sketch_texts(texts: list[bytes]) -> tuple[list, list]:
+    """Per text the hashes of its bands and its distinct shingles, as 32-bit hashes."""
+    owner, hashes = shingle_hashes(texts)
+    bits = np.uint64(HASH_BITS)
+    keys = np.sort(owner.astype(np.uint64) << bits | hashes >> np.uint64(64 - HASH_BITS))
+    begin = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    counts, keys = np.diff(begin, append=len(keys)), keys[begin]
+    owner, items = (keys >> bits).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1)
+    rows = prob_min_hash(owner, items, counts.astype(np.float64), len(texts), BANDS * ROWS)
+    bands = np.arange(1, BANDS + 1, dtype=np.uint64) * _GOLDEN
+    for i in range(ROWS):
+        bands = _mix(bands + rows.reshape(len(texts), BANDS, ROWS)[:, :, i])
+    short = keys >> np.uint64(HASH_BITS - 32)  # still in order of text and hash
+    short = short[np.flatnonzero(np.diff(short, prepend=~short[:1]))]
+    ends = np.searchsorted(short >> np.uint64(32), np.arange(len(texts) + 1, dtype=np.uint64))
+    values = short.astype(np.uint32).view(np.int32)
+    sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    empty = np.zeros(0, dtype=np.int64)
+    return [row.view(np.int64) if len(x) else empty for row, x in zip(bands, sets)], sets
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: the hashes of its bands and its distinct shingles (as 32-bit hashes)."""
-    salts = np.arange(1, BANDS + 1, dtype=np.uint64) * _GOLDEN
+    """Replace the texts of every batch by their bands and shingles."""
+    def lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+        offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts), kind))
+
     for batch in batches:
-        bands, shingles = [], []
-        for text in batch.column("text").cast(pa.binary()).to_pylist():
-            items, counts = np.unique(shingle_hashes(text), return_counts=True)
-            key = np.zeros(0, dtype=np.uint64)
-            if len(items):
-                rows = prob_min_hash(items, counts.astype(np.float64), BANDS * ROWS)
-                key = salts
-                for column in rows.reshape(BANDS, ROWS).T:
-                    key = _mix(key + column)
-            bands.append(key.view(np.int64))
-            shingles.append(np.unique((items >> np.uint64(32)).astype(np.uint32)).view(np.int32))
-
-        def lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-            offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts), kind))
-
-        if batch.num_rows:
+        texts = batch.column("text").cast(pa.binary())
+        start = 0
+        while start < batch.num_rows:
+            block, size = [], 0
+            while (start + len(block) < batch.num_rows and size < BLOCK_BYTES
+                   and len(block) < BLOCK_DOCS):
+                block.append(texts[start + len(block)].as_py())
+                size += len(block[-1])
+            bands, sets = _sketch_texts(block)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("node"), lists(bands, pa.int64()),
-                 lists(shingles, pa.int32())], ["doc_id", "node", "bands", "shingles"])
+                [batch.column("doc_id").slice(start, len(block)),
+                 batch.column("node").slice(start, len(block)),
+                 lists(bands, pa.int64()), lists(sets, pa.int32())],
+                ["doc_id", "node", "bands", "shingles"])
+            start += len(block)
 
 
 def text_key(text: Column) -> Column:
@@ -185,9 +218,10 @@ def find_links(sketches: DataFrame) -> DataFrame:
     small = members.where(F.col("n") <= SMALL_BUCKET)
     links = saved(verified_links(saved(_all_pairs(small, small), "pairs"), sets), "links")
     large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "node")
-    open_nodes = large
+    open_nodes, n_leaders = large, LEADERS
     while not open_nodes.isEmpty():
-        slot = F.pmod(F.xxhash64("node"), F.lit(LEADERS))
+        slot = F.pmod(F.xxhash64("node"), F.lit(n_leaders))
+        n_leaders *= 2
         leaders = open_nodes.groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("node"))
         found = saved(verified_links(
             saved(_all_pairs(open_nodes, leaders), "pairs"), sets), "links")

@@ -82,8 +82,9 @@ def test_one_row_of_every_class_stays(spark):
 def test_signature_estimates_the_probability_jaccard():
     items = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x123456789ABCDEF)
     weights = np.where(np.arange(300) % 3 == 0, 5.0, 1.0)
-    a = prob_min_hash(items[:250], weights[:250], 2000)
-    b = prob_min_hash(items[50:], weights[50:], 2000)
+    owner = np.repeat([0, 1], 250)
+    a, b = prob_min_hash(owner, np.append(items[:250], items[50:]),
+                         np.append(weights[:250], weights[50:]), 2, 2000)
     x, y = weights.copy(), weights.copy()
     x[250:], y[:50] = 0, 0
     both = [i for i in range(300) if x[i] and y[i]]
@@ -92,6 +93,7 @@ def test_signature_estimates_the_probability_jaccard():
 
 
 def test_shingles_ignore_case_and_punctuation():
-    assert (shingle_hashes(b"One two, three four five six")
-            == shingle_hashes("one TWO three...four five six\n".encode())).all()
-    assert len(shingle_hashes(b" ,. ")) == 0 and len(shingle_hashes(b"a b")) == 1
+    texts = ["One two, three four five six", "", "one TWO three...four five six\n", " ,. ", "a b"]
+    owner, hashes = shingle_hashes([t.encode() for t in texts])
+    assert sorted(owner.tolist()) == [0, 0, 2, 2, 4]
+    assert (hashes[owner == 0] == hashes[owner == 2]).all()
