@@ -217,12 +217,17 @@ def find_links(sketches: DataFrame) -> DataFrame:
     members = saved(members.join(sizes, "bucket"), "buckets")
     small = members.where(F.col("n") <= SMALL_BUCKET)
     links = saved(verified_links(saved(_all_pairs(small, small), "pairs"), sets), "links")
-    large = members.where(F.col("n") > SMALL_BUCKET).select("bucket", "node")
+    # Texts in the middle of a group of copies meet many others in many buckets.  They lead,
+    # as they link most texts at once, and are the same ones in all buckets of the group.
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    large = saved(large.join(large.groupBy("node").agg(F.sum("n").alias("met")), "node").select(
+        "bucket", "node", "met"), "large_buckets")
     open_nodes, n_leaders = large, LEADERS
     while not open_nodes.isEmpty():
         slot = F.pmod(F.xxhash64("node"), F.lit(n_leaders))
         n_leaders *= 2
-        leaders = open_nodes.groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("node"))
+        leaders = open_nodes.groupBy("bucket", slot.alias("slot")).agg(
+            F.max(F.struct("met", "node")).alias("top")).select("bucket", "top.node")
         found = saved(verified_links(
             saved(_all_pairs(open_nodes, leaders), "pairs"), sets), "links")
         links = links.unionByName(found)
@@ -235,7 +240,7 @@ def find_links(sketches: DataFrame) -> DataFrame:
         if not few.isEmpty():
             links = links.unionByName(saved(verified_links(
                 saved(_all_pairs(few, large), "pairs"), sets), "links"))
-        open_nodes = rest.where(F.col("n") > SMALL_BUCKET).select("bucket", "node")
+        open_nodes = rest.where(F.col("n") > SMALL_BUCKET).select("bucket", "node", "met")
     return links
 
 
