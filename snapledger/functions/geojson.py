@@ -213,11 +213,19 @@ def _document_rule(v: Column, geojson_type: str) -> Column:
 def is_valid_geojson(text: Column, geojson_type: str) -> Column:
     """Whether GeoJSON text satisfies the schema of ``geojson_type``; null for null text.
 
-    The text is parsed once into a variant; malformed JSON is invalid.
+    The text must hold one JSON document and nothing after it; malformed JSON
+    is invalid.
     White space and extra keys do not matter; ring closure, winding and
     coordinate ranges are not checked.
     """
-    rule = _document_rule(F.try_parse_json(text), geojson_type)
+    # The parser stops after the first value.  Text after it breaks the syntax once the
+    # document stands inside an array and inside an object.
+    inside_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside_object = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
+    alone = (inside_object.isNotNull()
+             & F.try_variant_get(inside_array, "$[1]", "variant").isNull())
+    rule = alone & _document_rule(
+        F.try_variant_get(inside_array, "$[0]", "variant"), geojson_type)
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(rule, F.lit(False)))
 

@@ -38,10 +38,13 @@ HLL_LG_K = 14
 
 
 def sketch_input(value: F.Column, dtype: str) -> F.Column:
-    """A value in a form the HLL sketch accepts: ints and strings as they are,
-    everything else as canonical text (-0.0 folded onto 0.0, arrays as JSON)."""
-    if dtype in ("int", "bigint", "string"):
+    """A value in a form the HLL sketch accepts: ints as they are, everything else
+    as canonical text (-0.0 folded onto 0.0, arrays as JSON).  Strings get a prefix,
+    because the sketch skips empty ones."""
+    if dtype in ("int", "bigint"):
         return value
+    if dtype == "string":
+        return F.concat(F.lit("="), value)
     if dtype in ("smallint", "tinyint"):
         return value.cast("int")
     if dtype in ("double", "float"):

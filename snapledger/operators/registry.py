@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.session import checked_broadcast
+from snapledger.session import checked_broadcast, new_output_path
+from snapledger.sources.storage import write_new_table
 
 
 def next_id(target: DataFrame, id_column: str = "id") -> int:
@@ -27,9 +28,12 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int,
     The rows are range-partitioned on the order, numbered inside each
     partition, and shifted by the number of rows in all earlier partitions.
     The per-partition counts are one row per partition, so only they are
-    gathered; the rows themselves never meet in one task.
+    gathered; the rows themselves never meet in one task.  The partitioned
+    rows are written once: a second evaluation could draw other range bounds,
+    and then the counts would belong to other partitions.
     """
-    ordered = df.repartitionByRange(*order_by).withColumn("id_part", F.spark_partition_id())
+    spread = df.repartitionByRange(*order_by).withColumn("id_part", F.spark_partition_id())
+    ordered = write_new_table(spread, new_output_path(df.sparkSession, "numbered_rows"))
     within = Window.partitionBy("id_part").orderBy(*order_by)
     numbered = ordered.withColumn("id_rank", F.row_number().over(within))
     sizes = numbered.groupBy("id_part").agg(F.count(F.lit(1)).alias("id_size"))

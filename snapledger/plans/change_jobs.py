@@ -53,12 +53,14 @@ def snapshot_schema_diff(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_row_changes(spark: SparkSession, root: str) -> DataFrame:
     """The actual rows removed and added between consecutive snapshots."""
     inputs = CatalogInputs(spark, root)
+    require_existing_tables(inputs.catalog(IDENTIFICATION))
     return comparison.row_changes(inputs.rows(IDENTIFICATION), inputs.catalog(IDENTIFICATION),
                                   IDENTIFICATION)
 
 
 def segment_changes(spark: SparkSession, root: str, profile: SnapshotProfile) -> DataFrame:
     inputs = CatalogInputs(spark, root)
+    require_existing_tables(inputs.catalog(profile))
     return comparison.segment_changes(inputs.rows(profile), inputs.catalog(profile), profile)
 
 
@@ -75,6 +77,7 @@ def metadata_segment_changes(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_similarity_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard index of the distinct rows of each snapshot and its predecessor."""
     inputs = CatalogInputs(spark, root)
+    require_existing_tables(inputs.catalog(IDENTIFICATION))
     return comparison.jaccard_similarity(inputs.rows(IDENTIFICATION),
                                          inputs.catalog(IDENTIFICATION), IDENTIFICATION)
 
@@ -88,6 +91,7 @@ def bounding_box_only_changes(spark: SparkSession, root: str) -> DataFrame:
     """
     inputs = CatalogInputs(spark, root)
     catalog = inputs.catalog(METADATA)
+    require_existing_tables(catalog)
     rows = inputs.rows(METADATA)
     full = comparison.classify_snapshots(rows, catalog, METADATA)
     without_box = comparison.pair_change_counts(comparison.paired_row_counts(

@@ -11,21 +11,6 @@ from snapledger.profiles import SnapshotProfile
 from snapledger.sources.lake import read_table
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df``, redistributed round-robin when its scan has fewer partitions than cores.
-
-    A Parquet row group cannot be split, so a large table stored as a few
-    big row groups scans in a few tasks, and every aggregation over it starts
-    there.  Spreading such a scan costs one shuffle of its rows and lets the
-    comparisons and profiles use every core; a lake of many files already
-    scans in many tasks and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class CatalogInputs:
     """Lazily read tables of a folder, by name.
 
@@ -40,7 +25,6 @@ class CatalogInputs:
         self.root = root
         self._tables: dict[str, DataFrame] = {}
         self._catalogs: dict[str, DataFrame] = {}
-        self._spread: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -56,16 +40,12 @@ class CatalogInputs:
         return self.table("lake_columns")
 
     def rows(self, profile: SnapshotProfile) -> DataFrame:
-        """The stacked snapshot rows of ``profile``, spread over the cluster's cores."""
-        if profile.rows_table not in self._spread:
-            self._spread[profile.rows_table] = spread(self.table(profile.rows_table))
-        return self._spread[profile.rows_table]
+        """The stacked snapshot rows of ``profile``."""
+        return self.table(profile.rows_table)
 
     def shapes(self) -> DataFrame:
-        """The shapefile geometries, spread over the cores like the snapshot rows."""
-        if "tmc_shapes" not in self._spread:
-            self._spread["tmc_shapes"] = spread(self.table("tmc_shapes"))
-        return self._spread["tmc_shapes"]
+        """The shapefile geometries."""
+        return self.table("tmc_shapes")
 
     def catalog(self, profile: SnapshotProfile) -> DataFrame:
         """The per-snapshot catalogue of ``profile`` (see ``snapshot_catalog``).

@@ -45,8 +45,8 @@ def view_rows(inputs: CatalogInputs, profile: SnapshotProfile, source_id: int,
               existing_only: bool = False) -> DataFrame:
     """The registry view row of every discovered snapshot of ``profile`` (no id yet).
 
-    With ``check`` the table-existence and geography checks run first and
-    raise on a failure.  ``states`` (one column, state) limits the work to
+    The geography check always runs first, and with ``check`` also that of
+    missing tables; they raise on a failure.  ``states`` (one column, state) limits the work to
     those states; ``existing_only`` leaves out snapshots whose table is not
     listed (yet), instead of failing.
     """
@@ -58,8 +58,7 @@ def view_rows(inputs: CatalogInputs, profile: SnapshotProfile, source_id: int,
     labels = comparison.classify_snapshots(inputs.rows(profile), catalog, profile)
     numbered = versions.number_versions(catalog.select(*SNAPSHOT, "table_name"))
     codes = versions.state_geography_codes(catalog.select("state"), inputs.table("fips_codes"))
-    if check:
-        require_geography(codes)
+    require_geography(codes)
     if existing_only:
         numbered = numbered.join(catalog.where("table_exists").select(*SNAPSHOT), SNAPSHOT,
                                  "left_semi")
@@ -174,5 +173,8 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     result = (views.select(*VIEW_COLUMNS)
               .unionByName(ident_numbered.select(*VIEW_COLUMNS))
               .unionByName(meta_numbered.select(*VIEW_COLUMNS)))
+    # The comparisons run while the views are written, so the sources follow only once
+    # these have succeeded.
+    registered = write_new_table(result, new_output_path(spark, "registry_views"), VIEWS_SCHEMA)
     write_new_table(sources, new_output_path(spark, "registry_sources"), SOURCES_SCHEMA)
-    return write_new_table(result, new_output_path(spark, "registry_views"), VIEWS_SCHEMA)
+    return registered

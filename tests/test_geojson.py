@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from snapledger.functions.geojson import is_multilinestring
+from snapledger.functions.geojson import is_multilinestring, is_valid_geojson
 
 # Made-up GeoJSON documents for the test; several are malformed on purpose.
 LINE = "[[1.5,2],[3,4]]"
@@ -75,3 +75,12 @@ def test_other_types(spark, geojson_type, text, expected):
     from snapledger.functions.geojson import is_valid_geojson
     df = spark.createDataFrame([(text,)], "g string")
     assert df.select(is_valid_geojson(F.col("g"), geojson_type)).first()[0] is expected
+
+
+@pytest.mark.parametrize("after", [" xyz", "}", "]", ' {"type":"Point"}', ", 1", ", null", "] [1"])
+def test_text_after_the_document_is_invalid(spark, after):
+    # Deliberately corrupted documents.
+    text = '{"type":"Point","coordinates":[1,2]}'
+    df = spark.createDataFrame([(text + after,), (f"\n {text} ",)], "t string")
+    assert [r[0] for r in df.select(is_valid_geojson(F.col("t"), "Point")).collect()] == [
+        False, True]

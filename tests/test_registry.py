@@ -48,6 +48,23 @@ def test_assign_ids_is_dense_across_partitions(spark):
     assert got == [(k, 101 + k) for k in range(5000)]
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_assign_ids_loses_no_row_of_a_large_input(spark, coalesce):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, coalesce)
+    try:
+        wide = spark.range(20_000).select(
+            (F.col("id") * 7919 % 20_000).alias("k"), F.repeat(F.lit("x"), 2000).alias("text"))
+        narrow = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_000).alias("k"))
+        for df, n in ((wide, 20_000), (narrow, 1_000_000)):
+            numbered = registry.assign_ids(df, ["k"], 1)
+            assert numbered.where(F.col("id") == F.col("k") + 1).count() == n
+            assert numbered.count() == n
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_constraint_violations(spark):
     src = sources(spark, [(1, "A", None), (1, "B", None), (None, "C", None), (4, None, None),
                           (5, "A", None)])
