@@ -203,13 +203,14 @@ def _all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def find_links(sketches: DataFrame) -> DataFrame:
-    """Verified links between different texts, enough of them to connect every class.
+    """Verified links between different texts.
 
     Small buckets compare all their texts.  In a large bucket a few leaders
     are compared with all texts; texts linked to a leader are settled.  The
     others go on with leaders of their own, and once only a few are left they
-    are compared with the whole bucket.  So no text is left out, and a
-    bucket of n texts never makes n * n pairs.
+    are compared with the whole bucket.  Two limits: two settled texts of
+    different leaders are not compared with each other, and a large bucket
+    whose texts mostly stay unlinked costs almost as many pairs as comparing all.
     """
     sets = sketches.select("node", "shingles")
     members = sketches.select("node", F.explode("bands").alias("bucket"))
