@@ -16,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of rounds that grows with the logarithm of their length.  Each round is
     written to the shared folder, so a lost executor costs one round at most.
     """
-    edges = saved(links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
+    edges = saved(_downward(links), "links")
     before = _fingerprint(edges)
     while before[0]:
         edges = saved(_small_star(_large_star(edges)), "links")
@@ -29,6 +28,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.unionByName(roots)
 
 
+def contract(links: DataFrame) -> DataFrame:
+    """Links (a, b) with b < a that join the same nodes by shorter paths: one round of the above."""
+    return _small_star(_large_star(_downward(links))).toDF("a", "b")
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Every link once, as (node, root) with root < node."""
+    return links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first())
 

@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.common import read_corpus_table, saved, text_or_empty
-from snapledger.llm.components import connected_components
+from snapledger.llm.components import connected_components, contract
 from snapledger.session import checked_broadcast
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 # In a bucket of up to this many texts all pairs are candidates.  In a larger one every text
-# is compared with a few leaders, and twice as many in every further round, until no more
-# than this many texts are left unlinked.
+# is compared with so many leaders first.
 SMALL_BUCKET = 64
 LEADERS = 8
 
@@ -185,64 +184,98 @@ def text_key(text: Column) -> Column:
 
 def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of ``SIMILARITY``."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    used = saved(sets.join(checked_broadcast(nodes), "node", "left_semi"), "shingle_sets")
-    both = (pairs.join(used.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(used.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+    x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.select("a", "b", shared.alias("n"), (F.size("x") + F.size("y")).alias("m")).where(
-        F.col("n") >= SIMILARITY * (F.col("m") - F.col("n"))).select("a", "b")
+    return (pairs.join(x, "a").join(y, "b")
+            .select("a", "b", shared.alias("n"), (F.size("x") + F.size("y")).alias("m"))
+            .where(F.col("n") >= SIMILARITY * (F.col("m") - F.col("n"))).select("a", "b"))
 
 
-def _all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of ``left`` and ``right`` (bucket, node) that share a bucket."""
-    return (left.select("bucket", F.col("node").alias("a"))
-            .join(right.select("bucket", F.col("node").alias("b")), "bucket")
-            .where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def linkable_texts(sets: DataFrame) -> DataFrame:
+    """(node, size, shared) of the texts of ``sets`` that may be similar to another one.
+
+    ``shared`` counts the shingles that any other text has too.  No text can
+    have more in common with this one, so a text with many shingles of its own
+    is ruled out without comparing it with anything.  Each shingle is counted
+    once, so this work is linear in the texts.
+    """
+    # A shingle that one text holds leads back to it by the least (only) text id.
+    key = F.xxhash64("node")
+    own = (sets.select(key.alias("key"), F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
+           .where("n = 1").groupBy("key").agg(F.count(F.lit(1)).alias("own")))
+    size = F.size("shingles")
+    return (sets.select("node", key.alias("key"), size.alias("size")).join(own, "key", "left")
+            .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+            .where(F.col("shared") >= SIMILARITY * F.col("size")))
+
+
+def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of different labels that share a bucket and may be similar by their sizes."""
+    x, y = left.alias("x"), right.alias("y")
+    most_shared = F.least("x.shared", "y.shared")
+    may_link = ((1 + SIMILARITY) * most_shared + 1e-6
+                >= SIMILARITY * (F.col("x.size") + F.col("y.size")))
+    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
+                   & (F.col("x.label") != F.col("y.label")) & may_link)
+            .select(F.least("x.node", "y.node").alias("a"),
+                    F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
 def find_links(sketches: DataFrame) -> DataFrame:
-    """Verified links between different texts.
+    """Verified links that join all similar texts sharing a bucket to the right classes.
 
     Small buckets compare all their texts.  In a large bucket a few leaders
-    are compared with all texts; texts linked to a leader are settled.  The
-    others go on with leaders of their own, and once only a few are left they
-    are compared with the whole bucket.  Two limits: two settled texts of
-    different leaders are not compared with each other, and a large bucket
-    whose texts mostly stay unlinked costs almost as many pairs as comparing all.
+    are compared with all texts, and more leaders in every further round.
+    Texts that links have joined already carry one label and are not compared
+    again.  A bucket is finished when all texts that never led carry the same
+    label: every pair in it was then compared or is joined.  The cost is the
+    size of a bucket times the number of its texts outside its largest class.
     """
-    sets = sketches.select("node", "shingles")
-    members = sketches.select("node", F.explode("bands").alias("bucket"))
+    texts = sketches.where(F.size("bands") > 0)
+    members = texts.select("node", "bands").dropDuplicates(["node"]).select(
+        "node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(sizes, "bucket"), "buckets")
+    sets = saved(texts.select("node", "shingles").join(
+        checked_broadcast(members.select("node").distinct()), "node", "left_semi")
+        .dropDuplicates(["node"]), "shingle_sets")
+    members = saved(members.join(linkable_texts(sets), "node")
+                    .withColumn("label", F.col("node")), "linkable_texts")
     small = members.where(F.col("n") <= SMALL_BUCKET)
-    links = saved(verified_links(saved(_all_pairs(small, small), "pairs"), sets), "links")
+    links = saved(verified_links(saved(_pairs(small, small), "pairs"), sets), "links")
     # Texts in the middle of a group of copies meet many others in many buckets.  They lead,
     # as they link most texts at once, and are the same ones in all buckets of the group.
-    large = members.where(F.col("n") > SMALL_BUCKET)
-    large = saved(large.join(large.groupBy("node").agg(F.sum("n").alias("met")), "node").select(
-        "bucket", "node", "met"), "large_buckets")
-    open_nodes, n_leaders = large, LEADERS
-    while not open_nodes.isEmpty():
+    large = members.where(F.col("n") > SMALL_BUCKET).drop("label")
+    met = large.groupBy("node").agg(F.sum("n").alias("met"))
+    large = saved(large.join(met, "node").withColumn("led", F.lit(False)), "large_buckets")
+    if large.isEmpty():
+        return links
+    n_leaders = LEADERS
+    while True:
+        links = saved(contract(links), "links")
+        labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+        large = saved(large.join(labels, "node", "left").withColumn(
+            "label", F.coalesce("label", "node")), "large_buckets")
+        waiting = large.where(~F.col("led"))
+        main = (waiting.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"))
+                .select("bucket", F.col("main.label").alias("main")))
         slot = F.pmod(F.xxhash64("node"), F.lit(n_leaders))
-        n_leaders *= 2
-        leaders = open_nodes.groupBy("bucket", slot.alias("slot")).agg(
-            F.max(F.struct("met", "node")).alias("top")).select("bucket", "top.node")
-        found = saved(verified_links(
-            saved(_all_pairs(open_nodes, leaders), "pairs"), sets), "links")
+        leaders = saved(
+            waiting.join(main, "bucket").where("label != main").groupBy("bucket", slot.alias("slot"))
+            .agg(F.max(F.struct("met", "node", "size", "shared", "label")).alias("top"))
+            .select("bucket", "top.*"), "leaders")
+        if leaders.isEmpty():
+            return links
+        busy = large.join(leaders.select("bucket").distinct(), "bucket", "left_semi")
+        found = saved(verified_links(saved(_pairs(leaders, busy), "pairs"), sets), "links")
         links = links.unionByName(found)
-        settled = found.select(F.col("a").alias("node")).union(found.select("b")).unionByName(
-            leaders.select("node")).distinct()
-        rest = saved(open_nodes.join(settled, "node", "left_anti"), "open_texts")
-        left = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-        rest = saved(rest.join(left, "bucket"), "open_texts")
-        few = rest.where(F.col("n") <= SMALL_BUCKET)
-        if not few.isEmpty():
-            links = links.unionByName(saved(verified_links(
-                saved(_all_pairs(few, large), "pairs"), sets), "links"))
-        open_nodes = rest.where(F.col("n") > SMALL_BUCKET).select("bucket", "node", "met")
-    return links
+        chosen = leaders.select("bucket", "node", F.lit(True).alias("leads"))
+        large = busy.join(chosen, ["bucket", "node"], "left").withColumn(
+            "led", F.col("led") | F.coalesce("leads", F.lit(False))).drop("leads", "label")
+        n_leaders *= 8
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id",
@@ -259,8 +292,7 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id",
                        text_key(text).alias("node"))
     kind = "doc_id long, node binary, bands array<long>, shingles array<int>"
     sketches = saved(rows.mapInArrow(_sketch, kind), "sketches")
-    distinct = sketches.where(F.size("bands") > 0).dropDuplicates(["node"])
-    roots = connected_components(find_links(saved(distinct, "distinct_sketches")))
+    roots = connected_components(find_links(sketches))
     nodes = sketches.where(F.size("bands") > 0).groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     placed = saved(nodes.join(roots, "node", "left").select(

@@ -67,6 +67,21 @@ def test_large_buckets_settle_in_rounds(spark, monkeypatch):
     assert got == exact_classes({r[0]: r[1] for r in rows})
 
 
+def test_chains_of_large_buckets_stay_whole(spark, monkeypatch):
+    """Every text resembles the next one only, so that no leader is close to them all."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(near_duplicates, "LEADERS", 1)
+    rows = []
+    for chain in range(3):
+        words = prose(5000 + chain, 200).split()
+        for step in range(25):
+            rows.append((len(rows), " ".join(words), None, None, None))
+            for i in range(3):
+                words[(8 * step + i) % 200] = f"step{chain}x{step}x{i}"
+    got = {r["doc_id"]: r["class_id"] for r in duplicate_classes(frame(spark, rows)).collect()}
+    assert got == exact_classes({r[0]: r[1] for r in rows})
+
+
 def test_one_row_of_every_class_stays(spark):
     docs = frame(spark)
     out = keep_one_per_class(with_clashing_columns(docs))
