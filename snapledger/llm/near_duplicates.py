@@ -226,12 +226,12 @@ def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 def find_links(sketches: DataFrame) -> DataFrame:
     """Verified links that join all similar texts sharing a bucket to the right classes.
 
-    Small buckets compare all their texts.  In a large bucket a few leaders
-    are compared with all texts, and more leaders in every further round.
-    Texts that links have joined already carry one label and are not compared
-    again.  A bucket is finished when all texts that never led carry the same
-    label: every pair in it was then compared or is joined.  The cost is the
-    size of a bucket times the number of its texts outside its largest class.
+    Small buckets compare all their texts.  In a large one a few leaders are
+    compared with all texts; texts that links have joined then carry one
+    label.  Texts outside the bucket's most common label are compared with all
+    texts of other labels, so every pair is either compared or already joined.
+    The cost is the size of a bucket times the number of its texts outside its
+    largest class.
     """
     texts = sketches.where(F.size("bands") > 0)
     members = texts.select("node", "bands").dropDuplicates(["node"]).select(
@@ -247,35 +247,24 @@ def find_links(sketches: DataFrame) -> DataFrame:
     links = saved(verified_links(saved(_pairs(small, small), "pairs"), sets), "links")
     # Texts in the middle of a group of copies meet many others in many buckets.  They lead,
     # as they link most texts at once, and are the same ones in all buckets of the group.
-    large = members.where(F.col("n") > SMALL_BUCKET).drop("label")
-    met = large.groupBy("node").agg(F.sum("n").alias("met"))
-    large = saved(large.join(met, "node").withColumn("led", F.lit(False)), "large_buckets")
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    large = saved(large.join(large.groupBy("node").agg(F.sum("n").alias("met")), "node"),
+                  "large_buckets")
     if large.isEmpty():
         return links
-    n_leaders = LEADERS
-    while True:
-        links = saved(contract(links), "links")
-        labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
-        large = saved(large.join(labels, "node", "left").withColumn(
-            "label", F.coalesce("label", "node")), "large_buckets")
-        waiting = large.where(~F.col("led"))
-        main = (waiting.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"))
-                .select("bucket", F.col("main.label").alias("main")))
-        slot = F.pmod(F.xxhash64("node"), F.lit(n_leaders))
-        leaders = saved(
-            waiting.join(main, "bucket").where("label != main").groupBy("bucket", slot.alias("slot"))
-            .agg(F.max(F.struct("met", "node", "size", "shared", "label")).alias("top"))
-            .select("bucket", "top.*"), "leaders")
-        if leaders.isEmpty():
-            return links
-        busy = large.join(leaders.select("bucket").distinct(), "bucket", "left_semi")
-        found = saved(verified_links(saved(_pairs(leaders, busy), "pairs"), sets), "links")
-        links = links.unionByName(found)
-        chosen = leaders.select("bucket", "node", F.lit(True).alias("leads"))
-        large = busy.join(chosen, ["bucket", "node"], "left").withColumn(
-            "led", F.col("led") | F.coalesce("leads", F.lit(False))).drop("leads", "label")
-        n_leaders *= 8
+    leaders = large.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS)).alias("slot")).agg(
+        F.max(F.struct("met", "node", "size", "shared", "label")).alias("top")).select(
+        "bucket", "top.*")
+    led = verified_links(saved(_pairs(leaders, large), "pairs"), sets)
+    links = saved(contract(links.unionByName(led)), "links")
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+    large = saved(large.drop("label").join(labels, "node", "left").withColumn(
+        "label", F.coalesce("label", "node")), "large_buckets")
+    main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"))
+            .select("bucket", F.col("main.label").alias("main")))
+    rest = large.join(main, "bucket").where("label != main")
+    return links.unionByName(verified_links(saved(_pairs(rest, large), "pairs"), sets))
 
 
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id",

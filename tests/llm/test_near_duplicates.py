@@ -60,7 +60,7 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert got == exact_classes({r[0]: r[1] for r in rows})
 
 
-def test_large_buckets_settle_in_rounds(spark, monkeypatch):
+def test_large_buckets_give_the_same_classes(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
     rows = corpus()
     got = {r["doc_id"]: r["class_id"] for r in duplicate_classes(frame(spark, rows)).collect()}
