@@ -28,11 +28,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.unionByName(roots)
 
 
-def contract(links: DataFrame) -> DataFrame:
-    """Links (a, b) with b < a that join the same nodes by shorter paths: one round of the above."""
-    return _small_star(_large_star(_downward(links))).toDF("a", "b")
-
-
 def _downward(links: DataFrame) -> DataFrame:
     """Every link once, as (node, root) with root < node."""
     return links.where(F.col("a") != F.col("b")).select(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.common import read_corpus_table, saved, text_or_empty
-from snapledger.llm.components import connected_components, contract
+from snapledger.llm.components import connected_components
 from snapledger.session import checked_broadcast
 
 SHINGLE = 5
@@ -28,6 +28,8 @@ BANDS, ROWS = 25, 5
 # is compared with so many leaders first.
 SMALL_BUCKET = 64
 LEADERS = 8
+# Bits of a text's parity map, see ``_pairs``.
+PARITY_BITS = 512
 
 # Texts are sketched together in blocks of up to this many bytes and documents.
 BLOCK_BYTES, BLOCK_DOCS = 1 << 17, 4096
@@ -131,8 +133,11 @@ def prob_min_hash(owner: np.ndarray, items: np.ndarray, weights: np.ndarray,
     return winner.reshape(n_texts, registers)
 
 
-def _sketch_texts(texts: list[bytes]) -> tuple[list, list]:
-    """Per text the hashes of its bands and its distinct shingles, as 32-bit hashes."""
+def _sketch_texts(texts: list[bytes]) -> tuple[list, list, np.ndarray]:
+    """Per text the hashes of its bands, its distinct shingles as 32-bit hashes, and their parity.
+
+    Every shingle flips one of the ``PARITY_BITS`` bits of the parity map.
+    """
     owner, hashes = shingle_hashes(texts)
     bits = np.uint64(HASH_BITS)
     keys = np.sort(owner.astype(np.uint64) << bits | hashes >> np.uint64(64 - HASH_BITS))
@@ -149,7 +154,11 @@ def _sketch_texts(texts: list[bytes]) -> tuple[list, list]:
     values = short.astype(np.uint32).view(np.int32)
     sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
     empty = np.zeros(0, dtype=np.int64)
-    return [row.view(np.int64) if len(x) else empty for row, x in zip(bands, sets)], sets
+    bit = (short >> np.uint64(32)) * np.uint64(PARITY_BITS) + short % np.uint64(PARITY_BITS)
+    flips = np.bincount(bit.astype(np.int64), minlength=len(texts) * PARITY_BITS)
+    parity = np.packbits((flips & 1).astype(bool)).view(np.int64).reshape(len(texts), -1)
+    return ([row.view(np.int64) if len(x) else empty for row, x in zip(bands, sets)], sets,
+            parity)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +176,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                    and len(block) < BLOCK_DOCS):
                 block.append(texts[start + len(block)].as_py())
                 size += len(block[-1])
-            bands, sets = _sketch_texts(block)
+            bands, sets, parity = _sketch_texts(block)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(start, len(block)),
                  batch.column("node").slice(start, len(block)),
-                 lists(bands, pa.int64()), lists(sets, pa.int32())],
-                ["doc_id", "node", "bands", "shingles"])
+                 lists(bands, pa.int64()), lists(sets, pa.int32()), lists(parity, pa.int64())],
+                ["doc_id", "node", "bands", "shingles", "parity"])
             start += len(block)
 
 
@@ -193,7 +202,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def linkable_texts(sets: DataFrame) -> DataFrame:
-    """(node, size, shared) of the texts of ``sets`` that may be similar to another one.
+    """(node, size, shared, parity) of the texts of ``sets`` that may be similar to another one.
 
     ``shared`` counts the shingles that any other text has too.  No text can
     have more in common with this one, so a text with many shingles of its own
@@ -206,17 +215,28 @@ def linkable_texts(sets: DataFrame) -> DataFrame:
            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"))
            .where("n = 1").groupBy("key").agg(F.count(F.lit(1)).alias("own")))
     size = F.size("shingles")
-    return (sets.select("node", key.alias("key"), size.alias("size")).join(own, "key", "left")
-            .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return (sets.select("node", "parity", key.alias("key"), size.alias("size")).join(own, "key", "left")
+            .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"),
+                    "parity")
             .where(F.col("shared") >= SIMILARITY * F.col("size")))
 
 
 def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of different labels that share a bucket and may be similar by their sizes."""
+    """Pairs of different labels that share a bucket and may be similar.
+
+    Two bounds rule out pairs without reading their shingles, and never a
+    similar pair: the shingles that other texts have too, and the parity maps.
+    Every bit in which two maps differ stands for a shingle that only one of
+    the texts has.  The maps of texts with thousands of shingles say little.
+    """
     x, y = left.alias("x"), right.alias("y")
     most_shared = F.least("x.shared", "y.shared")
     may_link = ((1 + SIMILARITY) * most_shared + 1e-6
                 >= SIMILARITY * (F.col("x.size") + F.col("y.size")))
+    differing = sum((F.bit_count(F.get("x.parity", F.lit(i)).bitwiseXOR(
+        F.get("y.parity", F.lit(i)))) for i in range(PARITY_BITS // 64)), F.lit(0))
+    may_link &= ((1 + SIMILARITY) * differing
+                 <= (1 - SIMILARITY) * (F.col("x.size") + F.col("y.size")) + 1e-6)
     return (x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
                    & (F.col("x.label") != F.col("y.label")) & may_link)
             .select(F.least("x.node", "y.node").alias("a"),
@@ -238,7 +258,7 @@ def find_links(sketches: DataFrame) -> DataFrame:
         "node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = saved(members.join(sizes, "bucket"), "buckets")
-    sets = saved(texts.select("node", "shingles").join(
+    sets = saved(texts.select("node", "shingles", "parity").join(
         checked_broadcast(members.select("node").distinct()), "node", "left_semi")
         .dropDuplicates(["node"]), "shingle_sets")
     members = saved(members.join(linkable_texts(sets), "node")
@@ -253,11 +273,12 @@ def find_links(sketches: DataFrame) -> DataFrame:
     if large.isEmpty():
         return links
     leaders = large.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(LEADERS)).alias("slot")).agg(
-        F.max(F.struct("met", "node", "size", "shared", "label")).alias("top")).select(
+        F.max(F.struct("met", "node", "size", "shared", "parity", "label")).alias("top")).select(
         "bucket", "top.*")
     led = verified_links(saved(_pairs(leaders, large), "pairs"), sets)
-    links = saved(contract(links.unionByName(led)), "links")
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+    roots = saved(connected_components(links.unionByName(led)), "roots")
+    links = roots.toDF("a", "b")
+    labels = roots.withColumnRenamed("root", "label")
     large = saved(large.drop("label").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")), "large_buckets")
     main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
@@ -279,7 +300,8 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id",
     text = text_or_empty(text_column)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"),
                        text_key(text).alias("node"))
-    kind = "doc_id long, node binary, bands array<long>, shingles array<int>"
+    kind = ("doc_id long, node binary, bands array<long>, shingles array<int>, "
+            "parity array<long>")
     sketches = saved(rows.mapInArrow(_sketch, kind), "sketches")
     roots = connected_components(find_links(sketches))
     nodes = sketches.where(F.size("bands") > 0).groupBy("node").agg(
