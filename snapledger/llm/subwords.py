@@ -9,6 +9,7 @@ the text back.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
@@ -28,6 +29,8 @@ DROPOUT, SEED = 0.1, 17
 # Every text uses one of this many ways to drop merges, so that words can be remembered.
 VARIANTS = 4
 REMEMBERED = 300_000
+# Parts of fewer characters are merged in a plain list, which is quicker than an agenda.
+SHORT_PART = 50
 
 # No piece of the model has a blank after another character, or holds a line end, so that
 # texts can be merged part by part.
@@ -39,7 +42,7 @@ class PieceCodec:
 
     def __init__(self, pieces: list[tuple[str, float]], dropout: float = 0.0, seed: int = 0):
         self.ids = {p: i for i, (p, _) in enumerate(pieces) if not re.fullmatch("<.*>", p)}
-        self.scores = {p: pieces[i][1] for p, i in self.ids.items()}
+        self.costs = {p: -pieces[i][1] for p, i in self.ids.items()}
         names = {p: i for i, (p, _) in enumerate(pieces)}
         self.bytes = [names[f"<0x{b:02X}>"] for b in range(256)]
         self.content = [p.encode() if p in self.ids else b"" for p, _ in pieces]
@@ -54,13 +57,39 @@ class PieceCodec:
         for part in PART.findall(" " + text) if text else ():
             ids = self.known.get((part, variant))
             if ids is None:
-                ids = self._merge(part, variant)
-                if len(self.known) < REMEMBERED and len(part) < 50:
-                    self.known[part, variant] = ids
+                if len(part) < SHORT_PART:
+                    ids = self._numbers(self.merge_short(part, variant))
+                    if len(self.known) < REMEMBERED:
+                        self.known[part, variant] = ids
+                else:
+                    ids = self._numbers(self.merge_long(part, variant))
             out.extend(ids)
         return out
 
-    def _merge(self, part: str, variant: int) -> tuple[int, ...]:
+    def _dropped(self, part: str, variant: int, left: int, merged: str) -> bool:
+        """Whether the merge that starts at character ``left`` of ``part`` is skipped."""
+        return self.limit > 0 and crc32(
+            f"{self.seed}/{variant}/{left}/{merged}/{part}".encode()) < self.limit
+
+    def merge_short(self, part: str, variant: int) -> list[str]:
+        """The same as ``merge_long``, in time that grows with the square of the length."""
+        pieces, starts = list(part), list(range(len(part)))
+        costs = [self.costs.get(a + b, math.inf) for a, b in zip(pieces, pieces[1:])]
+        while costs and (least := min(costs)) < math.inf:
+            i = costs.index(least)
+            merged = pieces[i] + pieces[i + 1]
+            if self._dropped(part, variant, starts[i], merged):
+                costs[i] = math.inf
+                continue
+            pieces[i] = merged
+            del pieces[i + 1], starts[i + 1], costs[i]
+            if i:
+                costs[i - 1] = self.costs.get(pieces[i - 1] + merged, math.inf)
+            if i < len(costs):
+                costs[i] = self.costs.get(merged + pieces[i + 1], math.inf)
+        return pieces
+
+    def merge_long(self, part: str, variant: int) -> list[str]:
         """Merge the characters of ``part``, best score first and then from the left."""
         pieces: list[str | None] = list(part)
         after = list(range(1, len(pieces) + 1))
@@ -70,8 +99,8 @@ class PieceCodec:
         def propose(left: int) -> None:
             if left >= 0 and after[left] < len(pieces):
                 merged = pieces[left] + pieces[after[left]]
-                if merged in self.scores:
-                    heapq.heappush(agenda, (-self.scores[merged], left, merged))
+                if merged in self.costs:
+                    heapq.heappush(agenda, (self.costs[merged], left, merged))
 
         for i in range(len(pieces) - 1):
             propose(i)
@@ -82,8 +111,7 @@ class PieceCodec:
                     or len(pieces[left]) + len(pieces[right]) != len(merged)
                     or pieces[left] + pieces[right] != merged):
                 continue  # one of the two was merged otherwise in the meantime
-            if self.limit and crc32(
-                    f"{self.seed}/{variant}/{left}/{merged}/{part}".encode()) < self.limit:
+            if self._dropped(part, variant, left, merged):
                 continue
             pieces[left], pieces[right] = merged, None
             after[left] = after[right]
@@ -91,11 +119,15 @@ class PieceCodec:
                 before[after[left]] = left
             propose(before[left])
             propose(left)
+        return [piece for piece in pieces if piece is not None]
+
+    def _numbers(self, pieces: list[str]) -> tuple[int, ...]:
+        """Ids of ``pieces``; characters that the model lacks become bytes."""
         ids: list[int] = []
         for piece in pieces:
             if piece in self.ids:
                 ids.append(self.ids[piece])
-            elif piece is not None:
+            else:
                 ids.extend(self.bytes[b] for b in piece.encode())
         return tuple(ids)
 

@@ -35,6 +35,13 @@ def test_dropout_varies_with_the_seed_and_decodes_to_the_text(model_path):
         assert len(set(text.split())) < 40 or a != c
 
 
+def test_both_ways_to_merge_agree(model_path):
+    codec = PieceCodec(read_pieces(model_path), 0.3, 7)
+    for part in {" " + word for text in TEXTS for word in text[:5000].split()}:
+        for variant in range(3):
+            assert codec.merge_short(part[:200], variant) == codec.merge_long(part[:200], variant)
+
+
 def test_every_row_is_encoded(spark, model_path):
     docs = with_clashing_columns(frame(spark))
     rows = encode_documents(docs, model_path).collect()
