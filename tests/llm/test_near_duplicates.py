@@ -112,3 +112,12 @@ def test_shingles_ignore_case_and_punctuation():
     owner, hashes = shingle_hashes([t.encode() for t in texts])
     assert sorted(owner.tolist()) == [0, 0, 2, 2, 4]
     assert (hashes[owner == 0] == hashes[owner == 2]).all()
+
+
+def test_parity_maps_never_differ_more_than_the_shingles():
+    texts = [prose(0, n) + " " + prose(i, 20) for i, n in enumerate((0, 5, 50, 300, 300, 2000))]
+    _, sets, parity = near_duplicates._sketch_texts([t.encode() for t in [*texts, "", texts[3]]])
+    for x, a in zip(sets, parity):
+        for y, b in zip(sets, parity):
+            differing = sum(int(v).bit_count() for v in (a ^ b).view(np.uint64))
+            assert differing <= len(np.setxor1d(x, y))
