@@ -131,25 +131,32 @@ def _random_strings(text: Column) -> Column:
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:
-    """Spans of the known shapes, and of the random strings that overlap none of them."""
+    """Spans of the known shapes, and of the random strings."""
     known = F.concat(
         _places(text, ASSIGN, KINDS.index("assign"), value_group=2, min_value=MIN_VALUE),
         _places(text, ACCESS, KINDS.index("access")), _places(text, HEX, KINDS.index("hex")))
     return known, _random_strings(text)
 
 
+def _covered(span: Column, known: Column) -> Column:
+    """Whether the spans ``known``, in order of start, together hold all of ``span``."""
+    reach = F.aggregate(known, span["start"], lambda at, k: F.when(
+        k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
+    return reach >= span["end"]
+
+
 def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with one more column ``secrets``, replacing any column of that name.
 
     ``secrets.known`` and ``secrets.added`` are arrays of (start, kind, end,
     value), in order of start and kind; positions count code points and ends
-    are exclusive.  Null and empty texts have none.
+    are exclusive.  A random string is added unless known spans cover all of it,
+    so the two can overlap.  Null and empty texts have none.
     """
     known, random = secret_spans(text_or_empty(text_column))
     found = bind(F.struct(F.sort_array(known).alias("known"), random.alias("random")),
                  lambda s: F.struct(s["known"].alias("known"), F.filter(
-                     s["random"], lambda r: ~F.exists(s["known"], lambda k: (
-                         (k["start"] < r["end"]) & (r["start"] < k["end"])))).alias("added")))
+                     s["random"], lambda r: ~_covered(r, s["known"])).alias("added")))
     return docs.withColumn("secrets", found)
 
 

@@ -55,6 +55,18 @@ def test_random_strings_are_added_and_allowed_ones_are_not(spark):
     assert got[2] == got[3] == []
 
 
+def test_a_known_span_does_not_hide_the_rest_of_a_random_string(spark):
+    secret = "Zx81kQ0pLm27VbNs93TrYw5uHc64JdGa0oRe18Xi"
+    rows = [(1, f"a 1234567890123456789-{secret} b", None, None, None),
+            (2, f"a token={secret} b", None, None, None),
+            (3, f"a {FAKE_TOKEN} b", None, None, None)]
+    docs = frame(spark, rows)
+    added = {r[0]: [(s["start"], s["end"]) for s in r[1]] for r in scan_secrets(docs).select(
+        "doc_id", "secrets.added").collect()}
+    assert added == {1: [(2, 62)], 2: [], 3: []}
+    assert {r["text"] for r in redact_secrets(docs).collect()} == {"a [SECRET] b"}
+
+
 def test_redaction_keeps_rows_columns_and_the_other_text(spark):
     docs = frame(spark)
     out = redact_secrets(docs, length_column="n_chars")
