@@ -26,12 +26,14 @@ MIN_VALUE = 12  # characters an assigned value must have
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Least entropy (bits a character) of the best window, per character class.
-ENTROPY_BY_CLASS = [(r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9A-Z+/_=-]+$|^[0-9a-z+/_=-]+$", 3.7),
-                    (r"^.+$", 3.9)]
+# Least entropy (bits a character) of the best window, per character class: 99% of the random
+# windows over 16, 36 and 62 characters reach it.
+ENTROPY_BY_CLASS = [(r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Z+/_=-]+$|^[0-9a-z+/_=-]+$", 3.4),
+                    (r"^.+$", 3.64)]
 # Strings that look random but are no secrets: numbers, plain words, identifiers
-# joined from words, UUIDs, and placeholders.
+# joined from words, paths of words and short numbers, UUIDs, and placeholders.
 ALLOWED = (r"^[0-9+/_=-]+$|^[A-Za-z+/_=-]+$|^([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}$"
+           r"|^[/_=-]*(([A-Z]?[a-z]+[0-9]{0,4}|[0-9]{1,4})([/_=-]+|$))+$"
            r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
            r"|(?i:example|sample|placeholder|dummy|xxxx)")
 REPLACEMENT = "[SECRET]"

@@ -6,7 +6,9 @@ All credentials here are made up for the tests.
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -55,6 +57,22 @@ def test_random_strings_are_added_and_allowed_ones_are_not(spark):
     assert got[2] == got[3] == []
 
 
+def test_short_random_keys_are_found_and_words_with_numbers_are_not(spark):
+    draw, low = random.Random(5), string.ascii_lowercase + string.digits
+    classes = ["0123456789ABCDEF", low, low.upper(), string.ascii_letters + string.digits]
+    keys = [(c, "".join(draw.choices(letters, k=20)))
+            for c, letters in enumerate(classes) for _ in range(1000)]
+    keys = [(c, key) for c, key in keys if not key.isalpha() and not key.isdigit()]
+    words = ["release_notes_2024/chapter12", "/2015/03/12/The-quick-brown-fox-jumps"]
+    rows = [(c, f"see {key} end", None, None, None) for c, key in keys]
+    rows += [(9, f"see {word} end", None, None, None) for word in words]
+    found = Counter(r[0] for r in scan_secrets(frame(spark, rows)).where(
+        (F.size("secrets.known") > 0) | (F.size("secrets.added") > 0)).select("doc_id").collect())
+    for c, n in Counter(c for c, _ in keys).items():
+        assert found[c] >= 0.98 * n, classes[c]
+    assert found[9] == 0
+
+
 def test_a_known_span_does_not_hide_the_rest_of_a_random_string(spark):
     secret = "Zx81kQ0pLm27VbNs93TrYw5uHc64JdGa0oRe18Xi"
     rows = [(1, f"a 1234567890123456789-{secret} b", None, None, None),
