@@ -36,5 +36,28 @@ def test_edited_notices_are_found_and_prose_is_not(spark):
     assert got[2]["labels"] == got[3]["labels"] == "" and got[2]["score"] == 0
 
 
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    gpl = NOTICES["gpl-3"][0]
+    cases = [
+        (gpl, "gpl-3"), (gpl.replace("version 3", "version 2"), ""),
+        (gpl.replace("gnu general", "gnu lesser general"), ""),
+        ("licensed under the GNU General Public License v3", "gpl-3"),
+        ("licensed under the GNU General Public License v2", ""),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License",
+         ""),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+         "License", ""),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+         "International License", "cc-by-nc"),
+        ("This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 "
+         "International License", "cc-by-nc"),
+        ("licensed under the Apache License, version 1.1", ""),
+        ("licensed under the Apache License, version 2.0", "apache-2")]
+    rows = [(i, f"2 3 {prose(i, 50)} {text}. {prose(100 + i, 50)} 2 3 noncommercial",
+             None, None, None) for i, (text, _) in enumerate(cases)]
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(frame(spark, rows)).collect()}
+    assert got == {i: label for i, (_, label) in enumerate(cases)}
+
+
 def test_empty_table(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
