@@ -1,9 +1,9 @@
 """SentencePiece encoding with seeded merge dropout, and decoding.
 
 A text is split into characters, and neighbouring pieces are merged in order
-of the model's scores.  With dropout a keyed hash skips some of the merges, so
-a text gets another segmentation for every seed, while decoding always gives
-the text back.
+of the model's scores.  With dropout every merge is skipped with the same
+probability, on its own, so a word is split differently from place to place,
+row to row and seed to seed, while decoding always gives the text back.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import random
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,9 @@ from snapledger.llm.common import read_corpus_table, text_or_empty
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 17
-# Every text uses one of this many ways to drop merges, so that words can be remembered.
-VARIANTS = 4
 REMEMBERED = 300_000
+# More merges than any text has.
+NEVER = 1 << 62
 # Parts of fewer characters are merged in a plain list, which is quicker than an agenda.
 SHORT_PART = 50
 
@@ -48,50 +51,80 @@ class PieceCodec:
         self.content = [p.encode() if p in self.ids else b"" for p, _ in pieces]
         for b, i in enumerate(self.bytes):
             self.content[i] = bytes([b])
-        self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.known: dict[tuple[str, int], tuple[int, ...]] = {}
-
-    def encode(self, text: str, key: int = 0) -> array:
-        """Piece ids of ``text``; ``key`` chooses among the seed's variants."""
-        variant, out = key % VARIANTS if self.limit else 0, array("i")
+        self.dropout, self.seed = dropout, seed
+        # Ids by part and skips, with the number of merges after the last skip.
+        self.known: dict[tuple[str, tuple[int, ...]], tuple[tuple[int, ...], int]] = {}
+
+    def gaps(self, key: int | str) -> Iterator[int]:
+        """How many merges happen before each skipped one; ``key`` and the seed choose them."""
+        if self.dropout <= 0:
+            while True:
+                yield NEVER
+        draw = random.Random(f"{self.seed}/{key}").random
+        scale = 1 / math.log1p(-self.dropout) if self.dropout < 1 else 0.0
+        while True:
+            yield int(math.log(1.0 - draw()) * scale)
+
+    def encode(self, text: str, key: int | str = 0) -> array:
+        """Piece ids of ``text``; every ``key`` skips other merges.
+
+        What is remembered of a part holds for the same skips only, so it saves
+        time and doesn't make places alike.
+        """
+        out, known, gaps = array("i"), self.known, self.gaps(key)
+        left = next(gaps)  # merges until the next skipped one
         for part in PART.findall(" " + text) if text else ():
-            ids = self.known.get((part, variant))
-            if ids is None:
-                if len(part) < SHORT_PART:
-                    ids = self._numbers(self.merge_short(part, variant))
-                    if len(self.known) < REMEMBERED:
-                        self.known[part, variant] = ids
-                else:
-                    ids = self._numbers(self.merge_long(part, variant))
+            skips: tuple[int, ...] = ()
+            found = known.get((part, skips))
+            while found and left < found[1]:
+                skips += (left,)
+                left = next(gaps)
+                found = known.get((part, skips))
+            if found:
+                ids = found[0]
+                left -= found[1]
+            else:
+                turns = [*skips, left]
+                merge = self.merge_short if len(part) < SHORT_PART else self.merge_long
+                pieces, left = merge(part, turns, gaps)
+                ids = self._numbers(pieces)
+                if len(part) < SHORT_PART and len(known) < REMEMBERED:
+                    known[part, tuple(turns[:-1])] = ids, turns[-1] - left
             out.extend(ids)
         return out
 
-    def _dropped(self, part: str, variant: int, left: int, merged: str) -> bool:
-        """Whether the merge that starts at character ``left`` of ``part`` is skipped."""
-        return self.limit > 0 and crc32(
-            f"{self.seed}/{variant}/{left}/{merged}/{part}".encode()) < self.limit
-
-    def merge_short(self, part: str, variant: int) -> list[str]:
+    def merge_short(self, part: str, turns: list[int],
+                    gaps: Iterator[int]) -> tuple[list[str], int]:
         """The same as ``merge_long``, in time that grows with the square of the length."""
-        pieces, starts = list(part), list(range(len(part)))
+        pieces, left, turn = list(part), turns[0], 0
         costs = [self.costs.get(a + b, math.inf) for a, b in zip(pieces, pieces[1:])]
         while costs and (least := min(costs)) < math.inf:
             i = costs.index(least)
-            merged = pieces[i] + pieces[i + 1]
-            if self._dropped(part, variant, starts[i], merged):
+            if not left:
                 costs[i] = math.inf
+                turn += 1
+                if turn == len(turns):
+                    turns.append(next(gaps))
+                left = turns[turn]
                 continue
-            pieces[i] = merged
-            del pieces[i + 1], starts[i + 1], costs[i]
+            left -= 1
+            pieces[i] = merged = pieces[i] + pieces[i + 1]
+            del pieces[i + 1], costs[i]
             if i:
                 costs[i - 1] = self.costs.get(pieces[i - 1] + merged, math.inf)
             if i < len(costs):
                 costs[i] = self.costs.get(merged + pieces[i + 1], math.inf)
-        return pieces
+        return pieces, left
 
-    def merge_long(self, part: str, variant: int) -> list[str]:
-        """Merge the characters of ``part``, best score first and then from the left."""
+    def merge_long(self, part: str, turns: list[int],
+                   gaps: Iterator[int]) -> tuple[list[str], int]:
+        """Merge the characters of ``part``, best score first and then from the left.
+
+        ``turns`` says how many merges happen before each skipped one and grows
+        from ``gaps`` as needed.  Also returns what is left of its last number.
+        """
         pieces: list[str | None] = list(part)
+        ahead, turn = turns[0], 0
         after = list(range(1, len(pieces) + 1))
         before = list(range(-1, len(pieces) - 1))
         agenda: list[tuple[float, int, str]] = []
@@ -111,15 +144,20 @@ class PieceCodec:
                     or len(pieces[left]) + len(pieces[right]) != len(merged)
                     or pieces[left] + pieces[right] != merged):
                 continue  # one of the two was merged otherwise in the meantime
-            if self._dropped(part, variant, left, merged):
+            if not ahead:
+                turn += 1
+                if turn == len(turns):
+                    turns.append(next(gaps))
+                ahead = turns[turn]
                 continue
+            ahead -= 1
             pieces[left], pieces[right] = merged, None
             after[left] = after[right]
             if after[left] < len(pieces):
                 before[after[left]] = left
             propose(before[left])
             propose(left)
-        return [piece for piece in pieces if piece is not None]
+        return [piece for piece in pieces if piece is not None], ahead
 
     def _numbers(self, pieces: list[str]) -> tuple[int, ...]:
         """Ids of ``pieces``; characters that the model lacks become bytes."""
@@ -151,16 +189,23 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
     ``restored`` says whether decoding the pieces gave the text back.  Null
     and empty texts have no pieces.  The model is read where this function is
     called and sent along with the tasks (half a megabyte).
+
+    Repeated rows skip different merges: they are numbered within their
+    partition, and the partition's number counts too.  The same rows in other
+    partitions are therefore split differently.
     """
     pieces = read_pieces(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(pieces, dropout, seed)
+        partition, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             flat, ends, restored = array("i"), [0], []
-            for text in batch.column("text"):
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 text = text.as_py()
-                ids = codec.encode(text, crc32(text.encode()))
+                row = doc_id.as_py(), crc32(text.encode())
+                seen[row] += 1
+                ids = codec.encode(text, f"{row}/{partition}/{seen[row]}")
                 restored.append(codec.decode(ids) == text)
                 flat.extend(ids)
                 ends.append(len(flat))

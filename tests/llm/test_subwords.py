@@ -38,8 +38,35 @@ def test_dropout_varies_with_the_seed_and_decodes_to_the_text(model_path):
 def test_both_ways_to_merge_agree(model_path):
     codec = PieceCodec(read_pieces(model_path), 0.3, 7)
     for part in {" " + word for text in TEXTS for word in text[:5000].split()}:
-        for variant in range(3):
-            assert codec.merge_short(part[:200], variant) == codec.merge_long(part[:200], variant)
+        for key in range(3):
+            results = []
+            for merge in (codec.merge_short, codec.merge_long):
+                gaps = codec.gaps(key)
+                turns = [next(gaps)]
+                results.append((merge(part[:200], turns, gaps), turns))
+            assert results[0] == results[1]
+
+
+def test_remembered_words_are_split_like_new_ones(model_path):
+    pieces = read_pieces(model_path)
+    used = PieceCodec(pieces, 0.3, 7)
+    for key in range(30):
+        for text in TEXTS[3:8]:
+            assert used.encode(text[:300], key) == PieceCodec(pieces, 0.3, 7).encode(
+                text[:300], key)
+
+
+def test_a_word_is_split_in_many_ways(spark, model_path):
+    codec = PieceCodec(read_pieces(model_path), 0.1, 7)
+    word = " internationalization"
+    ways = {tuple(codec.encode(word[1:], key)) for key in range(300)}
+    assert len(ways) > 20
+    once = len(codec.encode(word[1:] + word * 99, 1))
+    plain = len(PieceCodec(read_pieces(model_path)).encode(word[1:] + word * 99))
+    assert once > plain and once % 100  # the places of one text differ
+    text = "the same sentence stands in every one of these repeated rows " * 5
+    rows = encode_documents(frame(spark, [(1, text, None, None, None)] * 40), model_path).collect()
+    assert len({tuple(r["pieces"]) for r in rows}) == 40
 
 
 def test_every_row_is_encoded(spark, model_path):
