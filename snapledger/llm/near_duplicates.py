@@ -1,6 +1,6 @@
 """Near-duplicate documents by weighted MinHash, banding and exact verification.
 
-Texts are sets of five-word shingles, weighted by how often each occurs.  In
+Texts are sets of five-word shingles, weighted a little by how often each occurs.  In
 the signature (ProbMinHash) every shingle arrives at random registers at a
 rate given by its weight, and a register keeps its first arrival.  Two
 signatures agree in a register with the probability Jaccard similarity.
@@ -24,6 +24,9 @@ from snapledger.session import checked_broadcast
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+# A shingle's weight grows from 1 to at most 1 more than this with its count.  Links are verified
+# without weights, so a passage that only one copy repeats must not keep the two apart.
+MOST_EXTRA = 0.25
 # In a bucket of up to this many texts all pairs are candidates.  In a larger one every text
 # is compared with so many leaders first.
 SMALL_BUCKET = 64
@@ -144,7 +147,7 @@ def _sketch_texts(texts: list[bytes]) -> tuple[list, list, np.ndarray]:
     begin = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     counts, keys = np.diff(begin, append=len(keys)), keys[begin]
     owner, items = (keys >> bits).astype(np.int64), keys & np.uint64((1 << HASH_BITS) - 1)
-    rows = prob_min_hash(owner, items, counts.astype(np.float64), len(texts), BANDS * ROWS)
+    rows = prob_min_hash(owner, items, 1 + MOST_EXTRA * (1 - 1 / counts), len(texts), BANDS * ROWS)
     bands = np.arange(1, BANDS + 1, dtype=np.uint64) * _GOLDEN
     for i in range(ROWS):
         bands = _mix(bands + rows.reshape(len(texts), BANDS, ROWS)[:, :, i])

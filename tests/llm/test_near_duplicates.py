@@ -60,6 +60,16 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert got == exact_classes({r[0]: r[1] for r in rows})
 
 
+def test_copies_that_repeat_a_passage_are_found(spark):
+    rows = []
+    for group in range(30):
+        words = prose(9000 + group, 204).split()
+        rows.append((len(rows), " ".join(words), None, None, None))
+        rows.append((len(rows), " ".join(words + words[50:64] * 50), None, None, None))
+    got = {r["doc_id"]: r["class_id"] for r in duplicate_classes(frame(spark, rows)).collect()}
+    assert got == exact_classes({r[0]: r[1] for r in rows}) == {i: i - i % 2 for i in got}
+
+
 def test_large_buckets_give_the_same_classes(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 4)
     rows = corpus()
