@@ -8,6 +8,7 @@ every domain match its target share.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -27,6 +28,10 @@ STEPS = 30
 TOLERANCE = 1e-4
 # Shares of the languages in the mixed corpus.
 TARGETS = {"en": 0.55, "fr": 0.17, "de": 0.17, "es": 0.11}
+# A document is repeated at most this often; a domain too small for its share stays below it.
+MOST_COPIES = 16
+
+log = logging.getLogger(__name__)
 
 
 def letter_counts(text: Column) -> Column:
@@ -122,15 +127,9 @@ def fit_rates(cells: DataFrame, targets: list[float]) -> DataFrame:
     return cells.withColumn("rate", rate())
 
 
-def fit_mixture(docs: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
-                text_column: str = "text", label_column: str = "lang") -> DataFrame:
-    """Domain posteriors and sampling rate of every document (one row out per row in).
-
-    Rows whose ``label_column`` names a target domain teach the classifier;
-    every row is then classified by its text.  Null and empty texts get the
-    prior and no tokens.  The corpus times the rates has the target shares.
-    A target domain that no document can supply stays below its share.
-    """
+def _fitted(docs: DataFrame, targets: dict[str, float], id_column: str, text_column: str,
+            label_column: str) -> tuple[DataFrame, dict[str, list[float]], DataFrame]:
+    """Posteriors of all documents, the classifier, and (posterior, tokens, rate) cells."""
     text = text_or_empty(text_column)
     measured = saved(docs.select(
         F.col(id_column).alias("doc_id"), F.col(label_column).cast("string").alias("label"),
@@ -142,13 +141,65 @@ def fit_mixture(docs: DataFrame, targets: dict[str, float], id_column: str = "do
         F.col("letters"), model).alias("posterior")), "domain_posteriors")
     cells = saved(soft.groupBy("posterior").agg(F.sum("tokens").alias("tokens")).coalesce(1),
                   "posterior_cells")
-    rates = fit_rates(cells, list(targets.values())).select("posterior", "rate")
+    return soft, model, fit_rates(cells, list(targets.values()))
+
+
+def fit_mixture(docs: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
+                text_column: str = "text", label_column: str = "lang") -> DataFrame:
+    """Domain posteriors and sampling rate of every document (one row out per row in).
+
+    Rows whose ``label_column`` names a target domain teach the classifier;
+    every row is then classified by its text.  Null and empty texts get the
+    prior and no tokens.  The corpus times the rates has the target shares.
+    A target domain that no document can supply stays below its share.
+    """
+    soft, _, cells = _fitted(docs, targets, id_column, text_column, label_column)
     # At most one cell per point of the posterior grid, so the table is bounded.
-    return soft.join(F.broadcast(rates), "posterior").select(
+    return soft.join(F.broadcast(cells.select("posterior", "rate")), "posterior").select(
         "doc_id", "text_hash", "tokens",
         *[F.get("posterior", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(targets)], "rate")
 
 
+def expected_shares(cells: DataFrame, rate: Column, domains: list[str]) -> dict[str, float]:
+    """Share of every domain in the tokens of ``cells`` (posterior, tokens) taken at ``rate``."""
+    mass = F.col("tokens") * rate
+    sums = cells.agg(*[F.sum(mass * F.get("posterior", F.lit(i))) for i in range(len(domains))])
+    values = [x or 0.0 for x in sums.first()]
+    return {d: v / (sum(values) or 1.0) for d, v in zip(domains, values)}
+
+
+def repeat_to_targets(docs: DataFrame, targets: dict[str, float], id_column: str = "doc_id",
+                      text_column: str = "text", label_column: str = "lang",
+                      most_copies: int = MOST_COPIES) -> DataFrame:
+    """``docs`` with documents repeated so that the domains get their target shares.
+
+    No document is dropped: the fitted rates are scaled so that the least one
+    is 1.  No document appears more than ``most_copies`` times; shares that are
+    missed by over 0.01 for that reason are logged as a warning.  Every row looks
+    up its rate by the posterior of its own text, so no text is shuffled.
+    Repeated input rows are repeated alike, an empty table stays empty, and
+    extra columns ride along.
+    """
+    _, model, cells = _fitted(docs, targets, id_column, text_column, label_column)
+    least = cells.where("rate > 0").agg(F.min("rate")).first()[0] or 1.0
+    scaled = F.least(F.greatest(F.round(F.col("rate") / least, 9), F.lit(1.0)),
+                     F.lit(float(most_copies)))
+    total = sum(targets.values())
+    for domain, share in expected_shares(cells, scaled, list(targets)).items():
+        if share < targets[domain] / total - 0.01:
+            log.warning("domain %s reaches %.3f of the tokens; its target is %.3f",
+                        domain, share, targets[domain] / total)
+    # At most one cell per point of the posterior grid, so the table is bounded.
+    rates = F.broadcast(cells.select("posterior", scaled.alias("rate")))
+    text = text_or_empty(text_column)
+    placed = docs.select(
+        F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"),
+        domain_posteriors(letter_counts(text), model).alias("posterior"))
+    copies = copies_at_rate(F.coalesce("rate", F.lit(1.0)), F.col("id"), F.col("hash"))
+    return placed.join(rates, "posterior", "left").select(
+        "row", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select("row.*")
+
+
 def copies_at_rate(rate: Column, *key: Column, seed: int = 0) -> Column:
     """A whole number of copies that is ``rate`` on average, fixed by ``key`` and ``seed``."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 30)) / F.lit(float(1 << 30))

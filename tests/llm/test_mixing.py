@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from snapledger.llm.mixing import copies_at_rate, fit_mixture
+from snapledger.llm.mixing import copies_at_rate, fit_mixture, repeat_to_targets
 from pyspark.sql import functions as F
 from tests.llm.rows import frame, prose, with_clashing_columns
 
@@ -41,3 +41,31 @@ def test_copies_average_the_rate(spark):
     copies = spark.range(20_000).select(copies_at_rate(F.lit(1.3), F.col("id")).alias("c"))
     row = copies.agg(F.avg("c"), F.min("c"), F.max("c")).first()
     assert abs(row[0] - 1.3) < 0.02 and (row[1], row[2]) == (1, 2)
+
+
+def test_repeats_reach_the_targets_and_drop_nothing(spark):
+    docs = with_clashing_columns(frame(spark, corpus()))
+    out = repeat_to_targets(docs, TARGETS)
+    assert out.columns == docs.columns
+    assert out.select("doc_id").distinct().count() == docs.count()
+    total = fit_mixture(out, TARGETS).agg(F.sum("tokens")).first()[0]
+    for domain, share in TARGETS.items():
+        own = fit_mixture(out, TARGETS).agg(F.sum(F.col("tokens") * F.col(f"p_{domain}"))).first()
+        assert abs(own[0] / total - share) < 0.03, domain
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_tiny_domain_is_repeated_up_to_the_limit_and_reported(spark, caplog):
+    rows = [(i, prose(i, 60, PARTS["en"]), "en", "s", None) for i in range(300)]
+    rows.append((900, prose(900, 60, PARTS["de"]), "de", "s", None))
+    out = repeat_to_targets(frame(spark, rows), {"en": 0.5, "de": 0.5}, most_copies=7)
+    assert out.where("doc_id = 900").count() == 7
+    assert "domain de reaches" in caplog.text
+
+
+def test_repeating_odd_rows(spark):
+    docs = frame(spark)
+    out = repeat_to_targets(docs, TARGETS)
+    assert docs.exceptAll(out).count() == 0
+    assert repeat_to_targets(frame(spark, []), TARGETS).count() == 0
