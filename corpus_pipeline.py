@@ -9,10 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapledger.llm.common import read_corpus_table, saved, text_or_empty
-from snapledger.llm.mixing import TARGETS, copies_at_rate, fit_mixture
+from snapledger.llm.common import read_corpus_table, saved
+from snapledger.llm.mixing import TARGETS, repeat_to_targets
 from snapledger.llm.near_duplicates import keep_one_per_class
 from snapledger.llm.quality import accepted_documents
 from snapledger.llm.secret_scan import redact_secrets
@@ -35,22 +34,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents so that the languages get their target shares; none is dropped.
-
-    The fitted rates are scaled so that the least one is 1.
-    """
-    rates = saved(fit_mixture(docs, TARGETS), "mixture_rates")
-    least = rates.where("rate > 0").agg(F.min("rate")).first()[0] or 1.0
-    key = [F.col("doc_id"), F.xxhash64(text_or_empty("text")).alias("text_hash")]
-    copies = F.greatest(F.lit(1), copies_at_rate(
-        F.round(F.col("rate") / least, 9), F.col("doc_id"), F.col("text_hash")))
-    repeated = rates.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"),
-                            copies.alias("copies")).where("copies > 1").distinct()
-    keyed = docs.select(F.struct("*").alias("row"), *key)
-    joined = keyed.join(repeated, F.col("doc_id").eqNullSafe(F.col("of"))
-                        & (F.col("text_hash") == F.col("of_text")), "left")
-    return joined.select("row", F.explode(F.sequence(
-        F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy")).select("row.*")
+    """Repeat documents so that the languages get their target shares; none is dropped."""
+    return repeat_to_targets(docs, TARGETS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
