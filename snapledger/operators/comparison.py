@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.operators.snapshots import has_flag, scan_snapshots
+from snapledger.functions.types import type_family
+from snapledger.operators.discovery import snapshot_table_name
+from snapledger.operators.snapshots import has_flag, listed_flags, scan_snapshots
 from snapledger.profiles import SnapshotProfile
 from snapledger.session import checked_broadcast
 
@@ -43,6 +45,33 @@ def compared_output_columns(profile: SnapshotProfile,
     return [profile.output_name(c) for c in profile.column_names if c not in ignored]
 
 
+def require_comparable_types(catalog: DataFrame, lake_columns: DataFrame,
+                             profile: SnapshotProfile) -> None:
+    """Fail when a snapshot and its predecessor store a compared column incompatibly.
+
+    Types of one family (integers, other numbers, texts) are compared by value;
+    others must be equal.  Ignored columns and those compared as text are free.
+    """
+    free = [*profile.ignored_columns, *profile.text_columns]
+    families = lake_columns.where(~F.col("column_name").isin(*free)).select(
+        F.col("table_schema").alias("state"), "table_name", "column_name",
+        type_family(F.col("column_type")).alias("family"), "column_type")
+    pairs = catalog.where("comparable").select(
+        "state", "table_name", snapshot_table_name(profile, F.col("year"), F.col("prev_token"))
+        .alias("prev_name"))
+    before = families.select("state", F.col("table_name").alias("prev_name"), "column_name",
+                             F.col("family").alias("prev_family"),
+                             F.col("column_type").alias("prev_type"))
+    bad = (pairs.join(families, ["state", "table_name"])
+           .join(before, ["state", "prev_name", "column_name"])
+           .where("family != prev_family").orderBy("state", "table_name", "column_name")
+           .limit(5).collect())
+    if bad:
+        raise ValueError("columns can't be compared: " + ", ".join(
+            f'{r.column_name} of "{r.state}".{r.table_name} ({r.column_type}, before {r.prev_type})'
+            for r in bad))
+
+
 def comparable_rows(rows: DataFrame, catalog: DataFrame, profile: SnapshotProfile,
                     ignore: tuple[str, ...] | None = None) -> DataFrame:
     """Scanned rows projected for comparison, with the pairs they take part in.
@@ -157,7 +186,7 @@ def row_changes(rows: DataFrame, catalog: DataFrame, profile: SnapshotProfile) -
     names.
     """
     counts = paired_row_counts(rows, catalog, profile).where(F.col("n_prev") != F.col("n_cur"))
-    flags = [has_flag(c) for c in profile.column_names]
+    flags = listed_flags(catalog, profile)
     lookup = checked_broadcast(catalog.select(*PAIR, "prev_token", *flags))
     joined = counts.join(lookup, PAIR, "inner")
     types = dict(profile.data_columns)

@@ -26,6 +26,12 @@ def has_flag(column: str) -> str:
     return f"has__{column}"
 
 
+def listed_flags(catalog: DataFrame, profile: SnapshotProfile) -> list[F.Column]:
+    """The flags of all data columns; those the catalogue wasn't built with come from its lists."""
+    return [F.col(has_flag(c)) if has_flag(c) in catalog.columns else
+            F.array_contains("column_names", c).alias(has_flag(c)) for c in profile.column_names]
+
+
 def declared_columns(lake_columns: DataFrame, profile: SnapshotProfile) -> DataFrame:
     """Per table: sorted column names, NOT NULL names and a flag per data column."""
     name = F.col("column_name")
@@ -108,7 +114,7 @@ def scan_snapshots(rows: DataFrame, catalog: DataFrame, profile: SnapshotProfile
     the catalogue has one row per snapshot and is broadcast when its size is
     checked, so the scan itself never shuffles the rows.
     """
-    flags = [has_flag(c) for c in profile.column_names]
+    flags = listed_flags(catalog, profile)
     lookup = catalog.where("table_exists").select(
         F.col("state").alias("table_schema"), "table_name",
         F.col("state").alias("snapshot_state"), F.col("year").alias("snapshot_year"),

@@ -29,7 +29,8 @@ def stale_view_labels(spark: SparkSession, root: str) -> DataFrame:
     for profile in (IDENTIFICATION, METADATA):
         catalog = inputs.catalog(profile)
         require_existing_tables(catalog)
-        labels = comparison.classify_snapshots(inputs.rows(profile), catalog, profile)
+        labels = comparison.classify_snapshots(inputs.rows(profile), catalog,
+                                               inputs.found_profile(profile))
         current = (
             labels.join(catalog.select("state", "year", "token", "table_name"),
                         ["state", "year", "token"], "inner")

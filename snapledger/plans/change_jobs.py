@@ -21,7 +21,8 @@ def classify(spark: SparkSession, root: str, profile: SnapshotProfile,
     inputs = CatalogInputs(spark, root)
     catalog = inputs.catalog(profile)
     require_existing_tables(catalog)
-    return comparison.classify_snapshots(inputs.rows(profile), catalog, profile,
+    return comparison.classify_snapshots(inputs.rows(profile), catalog,
+                                         inputs.found_profile(profile),
                                          symmetric=symmetric).select(*LABEL_COLUMNS)
 
 
@@ -55,13 +56,14 @@ def snapshot_row_changes(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     require_existing_tables(inputs.catalog(IDENTIFICATION))
     return comparison.row_changes(inputs.rows(IDENTIFICATION), inputs.catalog(IDENTIFICATION),
-                                  IDENTIFICATION)
+                                  inputs.found_profile(IDENTIFICATION))
 
 
 def segment_changes(spark: SparkSession, root: str, profile: SnapshotProfile) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     require_existing_tables(inputs.catalog(profile))
-    return comparison.segment_changes(inputs.rows(profile), inputs.catalog(profile), profile)
+    return comparison.segment_changes(inputs.rows(profile), inputs.catalog(profile),
+                                      inputs.found_profile(profile))
 
 
 def segment_changes_between_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +81,8 @@ def snapshot_similarity_estimate(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     require_existing_tables(inputs.catalog(IDENTIFICATION))
     return comparison.jaccard_similarity(inputs.rows(IDENTIFICATION),
-                                         inputs.catalog(IDENTIFICATION), IDENTIFICATION)
+                                         inputs.catalog(IDENTIFICATION),
+                                         inputs.found_profile(IDENTIFICATION))
 
 
 def bounding_box_only_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +95,10 @@ def bounding_box_only_changes(spark: SparkSession, root: str) -> DataFrame:
     inputs = CatalogInputs(spark, root)
     catalog = inputs.catalog(METADATA)
     require_existing_tables(catalog)
-    rows = inputs.rows(METADATA)
-    full = comparison.classify_snapshots(rows, catalog, METADATA)
+    rows, profile = inputs.rows(METADATA), inputs.found_profile(METADATA)
+    full = comparison.classify_snapshots(rows, catalog, profile)
     without_box = comparison.pair_change_counts(comparison.paired_row_counts(
-        rows, catalog, METADATA, ignore=METADATA.ignored_columns + ("bounding_box",)))
+        rows, catalog, profile, ignore=METADATA.ignored_columns + ("bounding_box",)))
     return (
         full.where(F.col("previous_version_comparison") == comparison.DATA_CHANGED)
         .join(without_box.select("state", "year", "token",

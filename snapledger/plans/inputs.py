@@ -6,8 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger.operators.comparison import require_comparable_types
+from snapledger.operators.discovery import discover_snapshots
 from snapledger.operators.snapshots import snapshot_catalog
 from snapledger.profiles import SnapshotProfile
+from snapledger.sources.folder_lake import FolderLake
 from snapledger.sources.lake import read_table
 
 
@@ -47,6 +50,15 @@ class CatalogInputs:
         """The shapefile geometries."""
         return self.table("tmc_shapes")
 
+    def found_profile(self, profile: SnapshotProfile) -> SnapshotProfile:
+        """``profile`` with the data columns and types that its rows really have.
+
+        A column that the profile doesn't know takes part in comparisons as well.
+        """
+        stored = [(f.name, f.dataType.simpleString()) for f in self.rows(profile).schema.fields
+                  if f.name not in ("table_schema", "table_name")]
+        return profile.with_columns(stored)
+
     def catalog(self, profile: SnapshotProfile) -> DataFrame:
         """The per-snapshot catalogue of ``profile`` (see ``snapshot_catalog``).
 
@@ -58,3 +70,41 @@ class CatalogInputs:
             self._catalogs[profile.label] = snapshot_catalog(
                 self.lake_files, self.lake_columns, profile).cache()
         return self._catalogs[profile.label]
+
+
+class FolderInputs(CatalogInputs):
+    """Inputs of a lake of separate tables, which are described by their own files.
+
+    ``root`` is the lake, ``<schema>/<table>/<part files>``.  Tables that are
+    not part of it (``fips_codes``) come with ``others``, by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, others: dict[str, DataFrame]):
+        super().__init__(spark, root)
+        self._tables.update(others)
+        self._rows: dict[str, DataFrame] = {}
+        self.lake = FolderLake(spark, root)
+
+    @cached_property
+    def lake_files(self) -> DataFrame:
+        return self.lake.files
+
+    @cached_property
+    def lake_columns(self) -> DataFrame:
+        return self.lake.columns
+
+    def rows(self, profile: SnapshotProfile) -> DataFrame:
+        """The rows of all snapshot tables of ``profile``, one scan per table layout."""
+        if profile.label not in self._rows:
+            tables = discover_snapshots(self.lake_files, profile).where("table_exists")
+            self._rows[profile.label] = self.lake.rows(
+                tables.withColumnRenamed("state", "table_schema"))
+        return self._rows[profile.label]
+
+    def catalog(self, profile: SnapshotProfile) -> DataFrame:
+        """As for stacked rows; fails when compared columns have types of different families."""
+        known = profile.label in self._catalogs
+        catalog = super().catalog(profile)
+        if not known:
+            require_comparable_types(catalog, self.lake_columns, profile)
+        return catalog

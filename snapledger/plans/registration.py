@@ -21,6 +21,7 @@ from snapledger.plans.registry_jobs import (check_source_names, registered_sourc
 from snapledger.profiles import IDENTIFICATION, METADATA, SnapshotProfile
 from snapledger.session import checked_broadcast, new_output_path
 from snapledger.sources.registry import SOURCES_SCHEMA, VIEW_COLUMNS, VIEWS_SCHEMA, conform
+from snapledger.sources.registry_store import RegistryStore
 from snapledger.sources.storage import write_new_table
 
 SNAPSHOT = ["state", "year", "token"]
@@ -55,7 +56,8 @@ def view_rows(inputs: CatalogInputs, profile: SnapshotProfile, source_id: int,
         catalog = catalog.join(checked_broadcast(states), ["state"], "left_semi")
     if check:
         require_existing_tables(catalog)
-    labels = comparison.classify_snapshots(inputs.rows(profile), catalog, profile)
+    labels = comparison.classify_snapshots(inputs.rows(profile), catalog,
+                                           inputs.found_profile(profile))
     numbered = versions.number_versions(catalog.select(*SNAPSHOT, "table_name"))
     codes = versions.state_geography_codes(catalog.select("state"), inputs.table("fips_codes"))
     require_geography(codes)
@@ -154,9 +156,9 @@ def register_new_identification_snapshots(spark: SparkSession, root: str) -> Dat
 def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Register incoming sources, then identification and metadata snapshots.
 
-    Every check of every step runs before the first write, so a failure
-    writes nothing.  Both registry tables are then written to new locations;
-    the new registry_views table is returned.
+    Every check of every step runs before the first write.  Both registry
+    tables are published together at a new location, or neither if a step
+    fails; the new registry_views table is returned.
     """
     inputs = CatalogInputs(spark, root)
     sources = registered_sources(sources_of(inputs), inputs.table("source_descriptors"))
@@ -173,8 +175,7 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     result = (views.select(*VIEW_COLUMNS)
               .unionByName(ident_numbered.select(*VIEW_COLUMNS))
               .unionByName(meta_numbered.select(*VIEW_COLUMNS)))
-    # The comparisons run while the views are written, so the sources follow only once
-    # these have succeeded.
-    registered = write_new_table(result, new_output_path(spark, "registry_views"), VIEWS_SCHEMA)
-    write_new_table(sources, new_output_path(spark, "registry_sources"), SOURCES_SCHEMA)
-    return registered
+    # The comparisons run while the views are written; only then are both tables published.
+    store = RegistryStore(spark, new_output_path(spark, "registry"))
+    return store.publish({"registry_sources": sources, "registry_views": result})[
+        "registry_views"]

@@ -10,7 +10,12 @@ the registry rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+
+
+# Names that scans and comparisons add to the data columns.
+WORK_COLUMNS = ("state", "year", "token", "as_current", "as_previous", "role", "pair_token",
+                "side", "n_prev", "n_cur")
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,23 @@ class SnapshotProfile:
     def output_name(self, column: str) -> str:
         return self.renamed_columns.get(column, column)
 
+    def with_columns(self, stored: list[tuple[str, str]]) -> SnapshotProfile:
+        """This profile for rows with the ``stored`` columns (name, Spark type).
+
+        Known columns keep their order and take the stored type, if there is
+        one; further ones follow.  A name that the comparison uses itself is
+        published with a prefix.
+        """
+        types, known = dict(stored), set(self.column_names)
+        extra = [(name, kind) for name, kind in stored if name not in known]
+        if not extra and all(types.get(name, kind) == kind for name, kind in self.data_columns):
+            return self
+        taken = {self.output_name(c) for c in known} | set(WORK_COLUMNS)
+        return replace(
+            self, data_columns=(*[(n, types.get(n, kind)) for n, kind in self.data_columns], *extra),
+            renamed_columns=self.renamed_columns | {
+                name: f"stored_{name}" for name, _ in extra if name in taken})
+
 
 # Data columns of the stacked identification rows, in published order, with the
 # Spark type each is published as.

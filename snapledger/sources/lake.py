@@ -77,25 +77,33 @@ def column_inventory(lake_columns: DataFrame, lake_files: DataFrame) -> DataFram
     )
 
 
+def path_parts(path: F.Column) -> F.Column:
+    """[schema, table, file name] of a data file's path."""
+    return F.split(F.regexp_replace(path, r"^.*?/(?=[^/]+/[^/]+/[^/]+$)", ""), "/")
 
-def listing_from_storage(spark: SparkSession, root: str) -> DataFrame:
-    """A ``lake_files`` listing read from the files under ``root``.
+
+def stored_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per data file under ``root``: path, its table, landing time and size.
 
     ``root`` holds ``<schema>/<table>/<part files>``.  Only file metadata is
     read (the binary-file source skips the content column when it is not
     selected); Spark lists the folders in parallel.
     """
-    base = root.rstrip("/")
     files = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet").load(base)
+        .option("pathGlobFilter", "*.parquet").load(root.rstrip("/"))
         .select("path", "modificationTime", "length")
     )
-    parts = F.split(F.regexp_replace("path", r"^.*?/(?=[^/]+/[^/]+/[^/]+$)", ""), "/")
+    parts = path_parts(F.col("path"))
     return files.select(
-        F.concat(F.lit("warehouse/"), F.array_join(parts, "/")).alias("path"),
-        F.element_at(parts, 1).alias("table_schema"),
+        "path", F.element_at(parts, 1).alias("table_schema"),
         F.element_at(parts, 2).alias("table_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").cast("bigint").alias("size_bytes"),
     )
+
+
+def listing_from_storage(spark: SparkSession, root: str) -> DataFrame:
+    """A ``lake_files`` listing of the files under ``root`` (see ``stored_files``)."""
+    return stored_files(spark, root).withColumn(
+        "path", F.concat(F.lit("warehouse/"), F.array_join(path_parts(F.col("path")), "/")))

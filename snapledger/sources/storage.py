@@ -41,7 +41,7 @@ def publish_table(df: DataFrame, base: str) -> DataFrame:
 
 def latest_version_path(spark: SparkSession, base: str) -> str | None:
     """Path of the greatest version of the published table at ``base``, if any."""
-    jvm_path, fs = _filesystem(spark, base)
+    jvm_path, fs = filesystem(spark, base)
     if not fs.exists(jvm_path):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory()]
@@ -49,14 +49,15 @@ def latest_version_path(spark: SparkSession, base: str) -> str | None:
     return f"{base.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system it lies in."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (rather than a folder or nothing)."""
-    jvm_path, fs = _filesystem(spark, path)
+    jvm_path, fs = filesystem(spark, path)
     return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile())
 
 
@@ -80,7 +81,7 @@ def latest_batch_path(spark: SparkSession, base: str, before: int | None = None)
 
 def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> dict[int, str]:
     """Committed batch versions under ``base``: batch id to one committed attempt's path."""
-    jvm_path, fs = _filesystem(spark, base)
+    jvm_path, fs = filesystem(spark, base)
     if not fs.exists(jvm_path):
         return {}
     found: dict[int, str] = {}
