@@ -19,6 +19,8 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapledger.functions.documents import only_document
+
 DRAFT_07 = "http://json-schema.org/draft-07/schema#"
 
 NUMBER = {"type": "number"}
@@ -218,14 +220,8 @@ def is_valid_geojson(text: Column, geojson_type: str) -> Column:
     White space and extra keys do not matter; ring closure, winding and
     coordinate ranges are not checked.
     """
-    # The parser stops after the first value.  Text after it breaks the syntax once the
-    # document stands inside an array and inside an object.
-    inside_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    inside_object = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
-    alone = (inside_object.isNotNull()
-             & F.try_variant_get(inside_array, "$[1]", "variant").isNull())
-    rule = alone & _document_rule(
-        F.try_variant_get(inside_array, "$[0]", "variant"), geojson_type)
+    alone, document = only_document(text)
+    rule = alone & _document_rule(document, geojson_type)
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(rule, F.lit(False)))
 
@@ -239,3 +235,31 @@ def is_multilinestring(text: Column) -> Column:
     an array of at least 4 numbers.
     """
     return is_valid_geojson(text, "MultiLineString")
+
+
+# How deep the positions of a simple geometry lie in its coordinates.
+_POSITION_DEPTH = {"Point": 0, "LineString": 1, "MultiPoint": 1, "Polygon": 2,
+                   "MultiLineString": 2, "MultiPolygon": 3}
+
+
+def positions(text: Column, geojson_type: str) -> Column:
+    """Every position of a valid simple geometry, each an array of its numbers."""
+    depth = _POSITION_DEPTH[geojson_type]
+    nested = F.try_variant_get(F.try_parse_json(text), "$.coordinates",
+                               "array<" * (depth + 1) + "double" + ">" * (depth + 1))
+    if depth == 0:
+        return F.array(nested)
+    for _ in range(depth - 1):
+        nested = F.flatten(nested)
+    return nested
+
+
+def bounding_box(positions: Column) -> Column:
+    """(min_x, min_y, max_x, max_y) of positions; their first two numbers count.
+
+    All four are null when there is no position.
+    """
+    x = F.transform(positions, lambda p: F.get(p, F.lit(0)))
+    y = F.transform(positions, lambda p: F.get(p, F.lit(1)))
+    return F.struct(F.array_min(x).alias("min_x"), F.array_min(y).alias("min_y"),
+                    F.array_max(x).alias("max_x"), F.array_max(y).alias("max_y"))

@@ -162,3 +162,36 @@ def type_family(type_text: Column) -> Column:
               | (type_text == '"char"'), F.lit("string"))
         .otherwise(type_text)
     )
+
+
+# Types that hold every value of the type before the colon.
+WIDER_TYPES = {
+    "smallint": ["integer", "bigint"],
+    "integer": ["bigint"],
+    "real": ["double precision"],
+}
+TEXT_LENGTH = r"^character(?: varying)?\((\d+)\)\z"
+DIGITS = r"^numeric\((\d+)(?:,(\d+))?\)\z"
+
+
+def is_wider(after: Column, before: Column) -> Column:
+    """Whether type text ``after`` holds all values of ``before`` and more.
+
+    Texts grow by length or lose their limit, numerics gain digits before or
+    after the point and lose none.  Any other change is no widening.
+    """
+    def number(text: Column, pattern: str, group: int) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("int"),
+                          F.lit(0))
+
+    simple = _any((before == name) & after.isin(*wider) for name, wider in WIDER_TYPES.items())
+    longer = before.rlike(TEXT_LENGTH) & (
+        after.isin("character varying", "text")
+        | (after.rlike(TEXT_LENGTH)
+           & (number(after, TEXT_LENGTH, 1) > number(before, TEXT_LENGTH, 1))))
+    scale = number(after, DIGITS, 2) - number(before, DIGITS, 2)
+    whole = number(after, DIGITS, 1) - number(before, DIGITS, 1) - scale
+    more_digits = before.rlike(DIGITS) & (
+        (after == "numeric")
+        | (after.rlike(DIGITS) & (scale >= 0) & (whole >= 0) & (scale + whole > 0)))
+    return F.coalesce(simple | longer | more_digits, F.lit(False))

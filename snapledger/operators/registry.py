@@ -191,3 +191,55 @@ def dedupe_views(views: DataFrame) -> DataFrame:
     keyed = views.where(F.col("data_table").isNotNull())
     firsts = first_per_key(keyed, ["source_id", "data_table"], "id")
     return firsts.unionByName(views.where(F.col("data_table").isNull()))
+
+
+def registration_history(registrations: DataFrame) -> DataFrame:
+    """Number every registration within its (source_id, data_table), in order of id.
+
+    Adds ``registration_no`` (from 1), ``n_registrations``, ``previous_label``
+    and ``relabelled`` to (source_id, data_table, id, label, ...).  A
+    registration without a table is a history of its own.
+
+    One table may hold a large part of all rows.  So the rows are dealt out by
+    range, and each part numbers its own rows.  Of a history that runs over
+    several parts, the next part only needs how many rows came before and the
+    last label.  Such histories are at most twice as many as parts, so that
+    list is small by construction.
+    """
+    history = ["source_id", "data_table", "alone"]
+    keyed = registrations.withColumn("alone", F.when(F.col("data_table").isNull(), F.col("id")))
+    # Written once: a second evaluation could draw other range bounds.
+    dealt = write_new_table(
+        keyed.repartitionByRange(*history, "id").withColumn("part", F.spark_partition_id()),
+        new_output_path(registrations.sparkSession, "dealt_registrations"))
+    in_part = Window.partitionBy("part", *history)
+    ordered = in_part.orderBy("id")
+    numbered = (
+        dealt.withColumn("own_no", F.row_number().over(ordered))
+        .withColumn("own_before", F.lag(F.struct("label")).over(ordered))
+        .withColumn("own_rows", F.count(F.lit(1)).over(in_part)))
+    ends = dealt.groupBy(*history, "part").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(F.struct("label"), "id").alias("last"))
+    parts = ends.groupBy(*history).agg(
+        F.sort_array(F.collect_list(F.struct("part", "n", "last"))).alias("parts")).where(
+            F.size("parts") > 1)
+    carried = parts.select(
+        *[F.col(c).alias(f"of_{c}") for c in history],
+        F.aggregate("parts", F.lit(0).cast("bigint"), lambda a, p: a + p["n"]).alias("all_rows"),
+        F.posexplode("parts").alias("i", "own"), "parts").select(
+            *[f"of_{c}" for c in history], F.col("own.part").alias("of_part"), "all_rows",
+            F.aggregate(F.slice("parts", F.lit(1), F.col("i")), F.lit(0).cast("bigint"),
+                        lambda a, p: a + p["n"]).alias("rows_before"),
+            F.get("parts", F.col("i") - 1)["last"].alias("last_before"))
+    same = (F.col("part") == F.col("of_part"))
+    for c in history:
+        same = same & F.col(c).eqNullSafe(F.col(f"of_{c}"))
+    joined = numbered.join(F.broadcast(carried), same, "left")
+    before = F.coalesce("own_before", "last_before")
+    return joined.select(
+        *registrations.columns,
+        (F.col("own_no") + F.coalesce("rows_before", F.lit(0))).cast("bigint")
+        .alias("registration_no"),
+        F.coalesce("all_rows", "own_rows").cast("bigint").alias("n_registrations"),
+        before["label"].alias("previous_label"),
+        (before.isNotNull() & ~before["label"].eqNullSafe(F.col("label"))).alias("relabelled"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.types import type_family
+from snapledger.functions.types import is_wider, type_family
 from snapledger.operators import comparison
 from snapledger.operators.snapshots import require_existing_tables
 from snapledger.plans.inputs import CatalogInputs
@@ -125,14 +125,11 @@ def chain_version_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def column_drift_report(spark: SparkSession, root: str) -> DataFrame:
-    """Columns whose declared type, nullability or position changes between versions.
+def column_pairs(inputs: CatalogInputs) -> DataFrame:
+    """Columns that an identification snapshot shares with its predecessor, as each declares them.
 
-    Positions are ranks of column_number inside each table.  ``compatible``
-    tells whether both type texts fall into one family (integer, number,
-    string, or the exact text for anything else).
+    Positions are ranks of column_number inside each table.
     """
-    inputs = CatalogInputs(spark, root)
     catalog = inputs.catalog(IDENTIFICATION).where(F.col("prev_token").isNotNull())
     by_table = Window.partitionBy("table_schema", "table_name").orderBy("column_number")
     cols = inputs.lake_columns.select(
@@ -151,8 +148,18 @@ def column_drift_report(spark: SparkSession, root: str) -> DataFrame:
                        F.col("column_type").alias("prev_type"),
                        F.col("column_not_null").alias("prev_not_null"),
                        F.col("position").alias("prev_position"))
-    joined = (pairs.join(cur, ["state", "table_name"], "inner")
+    return (pairs.join(cur, ["state", "table_name"], "inner")
               .join(prev, ["state", "prev_table_name", "column_name"], "inner"))
+
+
+def column_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose declared type, nullability or position changes between versions.
+
+    Positions are ranks of column_number inside each table.  ``compatible``
+    tells whether both type texts fall into one family (integer, number,
+    string, or the exact text for anything else).
+    """
+    joined = column_pairs(CatalogInputs(spark, root))
     type_changed = F.col("prev_type") != F.col("cur_type")
     not_null_changed = F.col("prev_not_null") != F.col("cur_not_null")
     position_changed = F.col("prev_position") != F.col("cur_position")
@@ -164,3 +171,26 @@ def column_drift_report(spark: SparkSession, root: str) -> DataFrame:
             (type_family(F.col("prev_type")) == type_family(F.col("cur_type"))).alias("compatible"))
         .where(F.col("type_changed") | F.col("not_null_changed") | F.col("position_changed"))
     )
+
+
+def snapshot_schema_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain: how many versions changed schema, added or removed columns, or widened a type.
+
+    Versions are snapshots with a predecessor; one version may count in
+    several columns.  Order and nullability of columns don't count.
+    """
+    inputs = CatalogInputs(spark, root)
+    widened = (column_pairs(inputs).where(is_wider(F.col("cur_type"), F.col("prev_type")))
+               .select("state", "year", "token").distinct().withColumn("widened", F.lit(True)))
+    added = F.size(F.array_except("column_names", "prev_column_names")) > 0
+    removed = F.size(F.array_except("prev_column_names", "column_names")) > 0
+    has_previous = F.col("prev_token").isNotNull()
+    return (
+        inputs.catalog(IDENTIFICATION).join(widened, ["state", "year", "token"], "left")
+        .groupBy("state", "year")
+        .agg(F.count("prev_token").alias("n_versions"),
+             F.count_if(has_previous & F.col("schema_changed")).alias("n_schema_changed"),
+             F.count_if(has_previous & added).alias("n_added"),
+             F.count_if(has_previous & removed).alias("n_removed"),
+             F.count_if(F.col("widened")).alias("n_widened"))
+    )

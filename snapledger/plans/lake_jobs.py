@@ -7,12 +7,14 @@ a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.operators import discovery, versions
 from snapledger.operators.snapshots import scan_snapshots
 from snapledger.plans.inputs import CatalogInputs
 from snapledger.profiles import IDENTIFICATION, METADATA, SnapshotProfile
 from snapledger.sources import lake
+from snapledger.sources.folder_lake import FolderLake
 
 
 def list_lake_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -88,3 +90,10 @@ def scan_metadata_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every row of every existing metadata snapshot, tagged with its version."""
     return scan(spark, root, METADATA)
 
+
+
+def folder_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types, rows and nulls of every table under ``folder``, known from its files alone."""
+    return FolderLake(spark, folder).inventory().select(
+        "table_schema", "table_name", "column_name", F.col("column_number").cast("int"),
+        "column_type", "n_rows", "n_null")

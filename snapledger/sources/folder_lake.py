@@ -183,3 +183,21 @@ class FolderLake:
         for scan in scans[1:]:
             stacked = stacked.unionByName(scan, allowMissingColumns=True)
         return stacked
+
+    def inventory(self) -> DataFrame:
+        """``columns`` with ``n_null`` known everywhere.
+
+        Only columns whose nulls the footers can't tell, such as lists, are
+        read for it: one scan per table layout, of these columns alone.
+        """
+        unknown = self.columns.where("n_null is null")
+        names = sorted(r[0] for r in unknown.select("column_name").distinct().collect())
+        if not names:
+            return self.columns
+        counts = self.rows(unknown).groupBy(*TABLE).agg(*[
+            F.count_if(F.col(f"`{name}`").isNull()).alias(f"n{i}") for i, name in enumerate(names)])
+        counted = counts.select(*TABLE, F.explode(F.array(*[
+            F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("counted"))
+            for i, name in enumerate(names)])).alias("of")).select(*TABLE, "of.*")
+        return self.columns.join(counted, [*TABLE, "column_name"], "left").withColumn(
+            "n_null", F.coalesce("n_null", "counted")).drop("counted")

@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def write_new_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+def write_new_table(df: DataFrame, path: str, schema: StructType | None = None,
+                    partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet to the new location ``path`` and read it back.
 
     The write fails if ``path`` exists.  The returned frame reads the written
-    files, so its lineage starts there.
+    files, so its lineage starts there.  With ``partition_by`` every
+    combination of these columns gets a folder of its own; pass the schema as
+    well, since folder names carry no types.
     """
-    df.write.mode("errorifexists").parquet(path)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     reader = df.sparkSession.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -18,7 +18,8 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "snapledger" / "plans" / "sql
 MODULES = ["snapledger.plans.lake_jobs", "snapledger.plans.change_jobs",
            "snapledger.plans.profile_jobs", "snapledger.plans.registry_jobs",
            "snapledger.plans.describe_jobs", "snapledger.plans.registration",
-           "snapledger.plans.audit_jobs",
+           "snapledger.plans.audit_jobs", "snapledger.plans.history_jobs",
+           "snapledger.plans.network_jobs",
            "snapledger.streaming.discovery_stream", "snapledger.streaming.shapes_stream"]
 CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
