@@ -209,9 +209,11 @@ def dataset_manifest(docs: DataFrame, group_column: str = "lang",
     """
     # Null first, then the groups by their bytes.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_column)), F.lit(""))
-    leaves = saved(numbered_leaves(docs.select(
+    # The texts are read once; dealing out the leaves looks at their digests twice.
+    digests = saved(docs.select(
         tree.alias("tree"), "doc_id", digest_of(*[F.col(c) for c in LEAF_COLUMNS]).alias("digest"),
-        F.struct(F.lit(0), *keep).alias("kept")), ["doc_id", "digest"]), "leaves")
+        F.struct(F.lit(0), *keep).alias("kept")), "digests")
+    leaves = saved(numbered_leaves(digests, ["doc_id", "digest"]), "leaves")
     nodes, sizes = build_trees(leaves, block_levels), tree_sizes(leaves)
     tops = nodes.groupBy("tree").agg(F.max_by("digest", "level").alias("digest"))
     subroots = saved(numbered_leaves(tops.select(

@@ -284,17 +284,19 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_pages(pages: DataFrame, html_column: str = "html", fit_pages: int = FIT_PAGES) -> PageModel:
-    """Learn from at most ``fit_pages`` pages that name their article, and the typical layouts.
+    """Learn from at most ``fit_pages`` different pages that name their article, and typical layouts.
 
+    The sample is those with the smallest hashes, so only hashes are sorted.
     Only counts of looks and states reach the driver.  Looks that occur once
     in the sample are left out, so that chance names don't add up.
     """
     html = F.col(html_column)
-    sample = pages.select(html.alias("html")).where(html.rlike("(?i)<(article|main)[ >]")).orderBy(
-        F.xxhash64("html")).limit(fit_pages)
-    # The limit leaves one partition; parsing is spread again.
-    spread = sample.repartition(pages.sparkSession.sparkContext.defaultParallelism)
-    rows = spread.mapInArrow(_evidence, "word string, parent int, state int, n long").groupBy(
+    labelled = pages.select(html.alias("html"), F.xxhash64(html).alias("hash")).where(
+        html.rlike("(?i)<(article|main)[ >]"))
+    last = labelled.select("hash").distinct().orderBy("hash").limit(fit_pages).agg(
+        F.max("hash")).first()[0]
+    sample = labelled.where(F.col("hash") <= F.lit(last).cast("long")).select("html")
+    rows = sample.mapInArrow(_evidence, "word string, parent int, state int, n long").groupBy(
         "word", "parent", "state").agg(F.sum("n").alias("n")).where("n > 1").collect()
     counts = Counter({(r.word, r.parent, r.state): r.n for r in rows})
     n_pages = counts["<body>", FRAME, FRAME]
