@@ -20,13 +20,14 @@ class CatalogInputs:
     The folder holds ``lake_files``, ``lake_columns``, the stacked snapshot
     rows (``tmc_identification_rows``, ``tmc_metadata_rows``), ``tmc_shapes``,
     the registry (``registry_sources``, ``registry_views``), ``fips_codes``
-    and ``source_descriptors``.
+    and ``source_descriptors``.  Tables given in ``others`` replace those of
+    the folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, others: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(others or {})
         self._catalogs: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -80,8 +81,7 @@ class FolderInputs(CatalogInputs):
     """
 
     def __init__(self, spark: SparkSession, root: str, others: dict[str, DataFrame]):
-        super().__init__(spark, root)
-        self._tables.update(others)
+        super().__init__(spark, root, others)
         self._rows: dict[str, DataFrame] = {}
         self.lake = FolderLake(spark, root)
 
