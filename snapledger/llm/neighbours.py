@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.common import read_corpus_table, saved
 
-# Vectors that shape the partitions, at most.
-FIT_ROWS = 8192
+# Vectors that shape the partitions, at most: this many, or so many a part.
+FIT_ROWS, FIT_ROWS_A_PART = 8192, 64
 # A part holds about this many vectors, or fewer to make 8 parts, but 128 at least.
 PART_ROWS, LEAST_PART_ROWS = 4096, 128
-MOST_PARTS = 128
+MOST_PARTS = 512
 # A query searches the most probable parts that together have this probability.
 PROBE_MASS = 0.998
 # Vectors and queries meet in blocks of about this many.
@@ -101,81 +101,123 @@ def usable_vectors(table: DataFrame, id_column: str = "vec_id",
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best vectors of a block for every query of a block."""
+    """The ``k`` best vectors for every query of a block, of those not below its ``floors``.
+
+    Each row pairs a block of queries with a block of vectors.  While the same
+    queries follow each other, one list of the best is kept for each, so that
+    a part's other blocks add no rows.
+    """
+    queries, floors, best = np.array([], dtype=np.int64), np.array([]), []
+
+    def kept() -> Iterator[pa.RecordBatch]:
+        if sum(len(ids) for ids, _ in best):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(queries, [len(ids) for ids, _ in best])),
+                 pa.array(np.concatenate([ids for ids, _ in best])),
+                 pa.array(np.concatenate([scores for _, scores in best]))],
+                ["query_id", "vec_id", "score"])
+
     for batch in batches:
         for row in range(batch.num_rows):
-            ids, queries = (np.asarray(batch.column(c)[row].values) for c in ("ids", "query_ids"))
+            ids, these = (np.asarray(batch.column(c)[row].values) for c in ("ids", "query_ids"))
             a, b = (np.asarray(batch.column(c)[row].values, dtype=np.float64) for c in ("v", "q"))
-            a, b = a.reshape(len(ids), -1), b.reshape(len(queries), -1)
-            found = []
-            for query, vector, rough in zip(queries, b, b @ a.T):
+            a, b = a.reshape(len(ids), -1), b.reshape(len(these), -1)
+            if not np.array_equal(these, queries):
+                yield from kept()
+                queries, floors = these, np.array(batch.column("floors")[row].values)
+                best = [(ids[:0], floors[:0])] * len(queries)
+            for i, (query, vector, rough) in enumerate(zip(queries, b, b @ a.T)):
                 rough[ids == query] = -np.inf
-                least = np.partition(rough, -k)[-k] if len(rough) > k else -np.inf
-                near = np.flatnonzero((rough >= least - 1e-9 * (1 + abs(least)))
-                                      & (rough > -np.inf)) if least > -np.inf else np.flatnonzero(
-                                          rough > -np.inf)
+                least = max(floors[i], np.partition(rough, -k)[-k] if len(rough) > k else -np.inf)
+                if least > -np.inf:
+                    least -= 1e-9 * (1 + abs(least))
+                near = np.flatnonzero((rough >= least) & (rough > -np.inf))
+                if not len(near):
+                    continue
                 # Sums in one fixed order, so that equal vectors have equal scores.
-                exact = (a[near] * vector).sum(axis=1)
-                best = np.lexsort((ids[near], -exact))[:k]
-                found.append((np.full(len(best), query), ids[near][best], exact[best]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in zip(*found)],
-                ["query_id", "vec_id", "score"])
+                found = np.concatenate([best[i][0], ids[near]])
+                scores = np.concatenate([best[i][1], (a[near] * vector).sum(axis=1)])
+                first = np.lexsort((found, -scores))[:k]
+                best[i] = found[first], scores[first]
+                if len(first) == k:
+                    floors[i] = max(floors[i], scores[first[-1]])
+    yield from kept()
 
 
 def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors of ``table`` with the largest inner product found for each query.
 
-    Both need (vec_id, v) as ``usable_vectors`` gives them.  A vector is never
-    its own neighbour.  Ties go to the smaller id.  Columns: query_id, rank,
-    vec_id, score.
+    Both need (vec_id, v) as ``usable_vectors`` gives them; other columns are
+    ignored.  A vector is never its own neighbour.  Ties go to the smaller id.
+    An id with several vectors has the best pairs of all of them.  Columns:
+    query_id, rank, vec_id, score.
+
+    A query searches its most probable part first.  Its other parts then give
+    only vectors that are at least as near as the last of the ``k`` found there.
     """
     n = table.count()
-    sample = table.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("v").collect()
+    n_parts = min(MOST_PARTS, max(8, n // PART_ROWS), max(1, n // LEAST_PART_ROWS))
+    sample = table.orderBy(F.xxhash64("vec_id"), "vec_id").limit(
+        max(FIT_ROWS, n_parts * FIT_ROWS_A_PART)).select("v").collect()
     shape = "query_id long, rank int, vec_id long, score double"
     if not sample:
         return table.sparkSession.createDataFrame([], shape)
     vectors = _unit(np.array([r["v"] for r in sample], dtype=np.float64))
-    width, n_parts = vectors.shape[1], min(
-        MOST_PARTS, max(8, n // PART_ROWS), max(1, n // LEAST_PART_ROWS))
+    width, kind = vectors.shape[1], table.schema["v"].dataType.elementType.simpleString()
     weights = learn_router(vectors, balanced_parts(vectors, n_parts), n_parts)
 
-    def route(mass: float):
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                v = _unit(_matrix(batch.column("v"), width))
-                odds = _softmax(np.column_stack([v, np.ones(len(v))]) @ weights)
-                order = np.argsort(-odds, axis=1)
-                sums = np.cumsum(np.take_along_axis(odds, order, axis=1), axis=1)
-                n_probes = 1 + (sums < mass).sum(axis=1).clip(max=n_parts - 1)
-                rows = np.repeat(np.arange(len(v)), n_probes)
-                parts = np.concatenate([o[:m] for o, m in zip(order, n_probes)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id").take(pa.array(rows)),
-                     batch.column("v").take(pa.array(rows)),
-                     pa.array(parts.astype(np.int32))], ["vec_id", "v", "part"])
-        return place
-
-    def blocks(rows: DataFrame, mass: float, ids: str, v: str) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch], mass: float) -> Iterator[pa.RecordBatch]:
+        """Each vector with its parts in order of probability, up to ``mass`` together."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            v = _unit(_matrix(batch.column("v"), width))
+            odds = _softmax(np.column_stack([v, np.ones(len(v))]) @ weights)
+            order = np.argsort(-odds, axis=1)
+            sums = np.cumsum(np.take_along_axis(odds, order, axis=1), axis=1)
+            n_probes = 1 + (sums < mass).sum(axis=1).clip(max=n_parts - 1)
+            rows = np.repeat(np.arange(len(v)), n_probes)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("vec_id").take(pa.array(rows)),
+                 batch.column("v").take(pa.array(rows)),
+                 pa.array(np.concatenate([o[:m] for o, m in zip(order, n_probes)])
+                          .astype(np.int32)),
+                 pa.array(np.concatenate([np.arange(m) for m in n_probes]).astype(np.int32))],
+                ["vec_id", "v", "part", "turn"])
+
+    def placed(rows: DataFrame, mass: float) -> DataFrame:
+        return saved(rows.select(F.col("vec_id").cast("long"), F.col("v").cast(f"array<{kind}>"))
+                     .mapInArrow(lambda batches: place(batches, mass),
+                                 f"vec_id long, v array<{kind}>, part int, turn int"), "parts")
+
+    def blocks(rows: DataFrame) -> DataFrame:
         """One row per part and block of about ``BLOCK_ROWS`` rows, however full the part is."""
-        placed = saved(rows.select(F.col("vec_id").cast("long"), F.col("v").cast("array<float>"))
-                       .mapInArrow(route(mass), "vec_id long, v array<float>, part int"), "parts")
-        sizes = placed.groupBy("part").agg(
+        sizes = rows.groupBy("part").agg(
             F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("n_blocks"))
-        return (placed.join(F.broadcast(sizes), "part")  # at most 128 rows
+        return (rows.join(F.broadcast(sizes), "part")  # at most MOST_PARTS rows
                 .groupBy("part", F.expr("pmod(xxhash64(vec_id), n_blocks)").alias("block"))
-                .agg(F.collect_list(F.struct("vec_id", "v")).alias("rows"))
-                .select("part", F.col("rows.vec_id").alias(ids),
-                        F.flatten("rows.v").alias(v)))
-
-    pairs = blocks(table, 0.0, "ids", "v").join(blocks(queries, PROBE_MASS, "query_ids", "q"),
-                                                "part")
-    found = pairs.select("ids", "v", "query_ids", "q").mapInArrow(
-        lambda batches: _nearest(batches, k), "query_id long, vec_id long, score double")
+                .agg(F.collect_list(F.struct("vec_id", "v", "floor")).alias("rows")))
+
+    def search(rows: DataFrame) -> DataFrame:
+        asked = blocks(rows).select("part", F.col("rows.vec_id").alias("query_ids"),
+                                    F.flatten("rows.v").alias("q"),
+                                    F.col("rows.floor").alias("floors"))
+        return asked.join(parts, "part").select("ids", "v", "query_ids", "q", "floors").mapInArrow(
+            lambda batches: _nearest(batches, k), "query_id long, vec_id long, score double")
+
+    no_floor = F.lit(float("-inf")).alias("floor")
+    parts = blocks(placed(table, 0.0).select("*", no_floor)).select(
+        "part", F.col("rows.vec_id").alias("ids"), F.flatten("rows.v").alias("v"))
+    asked = placed(queries, PROBE_MASS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    near = saved(search(asked.where("turn = 0").select("*", no_floor)).withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank") <= k), "near")
+    floors = near.where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    others = search(asked.where("turn > 0").join(floors, "vec_id", "left").withColumn(
+        "floor", F.coalesce("floor", no_floor)))
+    return near.drop("rank").unionByName(others).withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 

@@ -10,11 +10,12 @@ allow-list pattern explains it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.llm.common import bind, read_corpus_table, text_or_empty
+from snapledger.llm.common import bind, read_corpus_table, running, text_or_empty
 
 # Kinds in report order, with the pattern of each.
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -37,6 +38,8 @@ ALLOWED = (r"^[0-9+/_=-]+$|^[A-Za-z+/_=-]+$|^([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-
            r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
            r"|(?i:example|sample|placeholder|dummy|xxxx)")
 REPLACEMENT = "[SECRET]"
+SPAN = "struct<start:int,kind:int,end:int,value:string>"
+PIECE = 1000
 
 
 def _places(text: Column, pattern: str, kind: int, value_group: int = 0,
@@ -47,28 +50,23 @@ def _places(text: Column, pattern: str, kind: int, value_group: int = 0,
     of both add up to the positions (in code points).
     """
     def located(parts: Column) -> Column:
-        pairs = F.arrays_zip(parts["gaps"], parts["hits"], parts["values"])
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(
-            "array<struct<start:int,kind:int,end:int,value:string>>").alias("found"))
-
-        def step(state: Column, pair: Column) -> Column:
-            begin = state["at"] + F.length(pair["gaps"])
+        def step(at: Column, pair: Column) -> tuple[Column, Column]:
+            begin = at + F.length(pair["gaps"])
             end = begin + F.length(pair["hits"])
-            hit = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                           pair["values"].alias("value"))
-            return F.struct(end.alias("at"), F.when(
-                F.length(pair["values"]) >= min_value,
-                F.array_append(state["found"], hit)).otherwise(state["found"]).alias("found"))
+            return end, F.struct(begin.alias("start"), F.lit(kind).alias("kind"),
+                                 end.alias("end"), pair["values"].alias("value"))
 
-        hits = F.filter(pairs, lambda pair: pair["hits"].isNotNull())
-        return F.aggregate(hits, start, step, lambda state: state["found"])
+        pairs = F.arrays_zip(parts["gaps"], parts["hits"], parts["values"])
+        spans = running(F.filter(pairs, lambda pair: pair["hits"].isNotNull()),
+                        F.lit(0), step, SPAN)
+        return F.filter(spans, lambda hit: F.length(hit["value"]) >= min_value)
 
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
     parts = F.struct(
         F.split(text, pattern).alias("gaps"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("values"))
-    return F.when(text.rlike(pattern), bind(parts, located)).otherwise(none)
+    return F.when(text.rlike(pattern), bind(parts, located)).otherwise(
+        F.array().cast(f"array<{SPAN}>"))
 
 
 def window_entropy(value: Column) -> Column:
@@ -118,33 +116,49 @@ def window_entropy(value: Column) -> Column:
     return bind(F.filter(codes, lambda c: c > 0), slide)
 
 
-def _random_strings(text: Column) -> Column:
-    """Candidates whose entropy is high for their character class, less the allowed ones."""
-    plausible = F.filter(_places(text, CANDIDATE, KINDS.index("entropy")),
-                         lambda hit: ~hit["value"].rlike(ALLOWED))
-
-    def is_random(hit: Column) -> Column:
-        least = F.when(F.lit(False), 0.0)
-        for pattern, bits in ENTROPY_BY_CLASS:
-            least = least.when(hit["value"].rlike(pattern), bits)
-        return window_entropy(hit["value"]) >= least
-
-    return F.filter(plausible, is_random)
+def _is_random(hit: Column) -> Column:
+    """Whether the entropy of a candidate is high for its character class."""
+    least = F.when(F.lit(False), 0.0)
+    for pattern, bits in ENTROPY_BY_CLASS:
+        least = least.when(hit["value"].rlike(pattern), bits)
+    return window_entropy(hit["value"]) >= least
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:
-    """Spans of the known shapes, and of the random strings."""
+    """Spans of the known shapes, and of the candidates that no allow-list pattern explains."""
     known = F.concat(
         _places(text, ASSIGN, KINDS.index("assign"), value_group=2, min_value=MIN_VALUE),
         _places(text, ACCESS, KINDS.index("access")), _places(text, HEX, KINDS.index("hex")))
-    return known, _random_strings(text)
+    return known, F.filter(_places(text, CANDIDATE, KINDS.index("entropy")),
+                           lambda hit: ~hit["value"].rlike(ALLOWED))
+
 
+def _uncovered(candidates: Column, known: Column) -> Column:
+    """The ``candidates`` that ``known`` ones, touching or overlapping, don't hold entirely.
 
-def _covered(span: Column, known: Column) -> Column:
-    """Whether the spans ``known``, in order of start, together hold all of ``span``."""
-    reach = F.aggregate(known, span["start"], lambda at, k: F.when(
-        k["start"] <= at, F.greatest(at, k["end"])).otherwise(at))
-    return reach >= span["end"]
+    One pass over both: known spans count from their start, and a candidate
+    is judged at its end, when all that can cover it have been joined up.
+    """
+    def event(at: str) -> Callable[[Column], Column]:
+        return lambda span: F.struct(span[at].alias("at"), span["kind"].alias("kind"),
+                                     span.alias("span"))
+
+    def step(run: Column, event: Column) -> tuple[Column, Column]:
+        span = event["span"]
+        is_candidate = event["kind"] == KINDS.index("entropy")
+        joined = F.struct(
+            F.when(span["start"] <= run["end"], run["start"]).otherwise(span["start"])
+            .alias("start"),
+            F.when(span["start"] <= run["end"], F.greatest(run["end"], span["end"]))
+            .otherwise(span["end"]).alias("end"))
+        covered = (run["start"] <= span["start"]) & (span["end"] <= run["end"])
+        return F.when(is_candidate, run).otherwise(joined), F.when(is_candidate & ~covered, span)
+
+    events = F.sort_array(F.concat(F.transform(known, event("start")),
+                                   F.transform(candidates, event("end"))))
+    nothing = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"))
+    left = F.filter(running(events, nothing, step, SPAN), lambda span: span.isNotNull())
+    return F.when((F.size(candidates) > 0) & (F.size(known) > 0), left).otherwise(candidates)
 
 
 def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -155,10 +169,10 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     are exclusive.  A random string is added unless known spans cover all of it,
     so the two can overlap.  Null and empty texts have none.
     """
-    known, random = secret_spans(text_or_empty(text_column))
-    found = bind(F.struct(F.sort_array(known).alias("known"), random.alias("random")),
+    known, candidates = secret_spans(text_or_empty(text_column))
+    found = bind(F.struct(F.sort_array(known).alias("known"), candidates.alias("candidates")),
                  lambda s: F.struct(s["known"].alias("known"), F.filter(
-                     s["random"], lambda r: ~_covered(r, s["known"])).alias("added")))
+                     _uncovered(s["candidates"], s["known"]), _is_random).alias("added")))
     return docs.withColumn("secrets", found)
 
 
@@ -168,6 +182,35 @@ def _as_text(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans``, in order of start, replaced; overlapping ones together.
+
+    The text is cut from pieces of ``PIECE`` characters, as finding a place in
+    a whole text means reading all that is before it.
+    """
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+        head, tail = start % PIECE + 1, end % PIECE
+        between = F.when(last > first + 1, F.array_join(F.transform(
+            F.sequence(first + 1, last - 1), lambda i: F.get(pieces, i)), "")).otherwise("")
+        return F.when(first == last, F.substring(F.get(pieces, first), head, end - start)
+                      ).otherwise(F.concat(
+                          F.substring(F.get(pieces, first), head, F.lit(PIECE)), between,
+                          F.coalesce(F.substring(F.get(pieces, last), F.lit(1), tail), F.lit(""))))
+
+    def joined(pieces: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            return F.greatest(at, span["end"]), F.when(
+                span["start"] >= at,
+                F.concat(cut(pieces, at, span["start"]), F.lit(REPLACEMENT))).otherwise("")
+
+        end = F.array_max(F.transform(spans, lambda span: span["end"]))
+        return F.concat(F.array_join(running(spans, F.lit(0), step, "string"), ""),
+                        F.coalesce(cut(pieces, end, F.length(text)), F.lit("")))
+
+    return bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), joined)
+
+
 def redact_secrets(docs: DataFrame, text_column: str = "text",
                    length_column: str | None = None) -> DataFrame:
     """``docs`` with every secret replaced by ``[SECRET]``; all rows and columns stay.
@@ -176,21 +219,9 @@ def redact_secrets(docs: DataFrame, text_column: str = "text",
     is set to the new length of changed texts.  Texts without secrets, null ones included,
     stay as they are.
     """
-    spans = F.sort_array(F.concat("secrets.known", "secrets.added"))
     text = F.col(text_column)
-
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.array_append(state["parts"], F.concat(
-                F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                F.lit(REPLACEMENT)))).otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    redacted = F.aggregate(spans, start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""),
-        F.substring(text, state["at"] + 1, F.length(text))))
+    redacted = bind(F.sort_array(F.concat("secrets.known", "secrets.added")),
+                    lambda spans: _redacted(text, spans))
     has_any = F.size("secrets.known") + F.size("secrets.added") > 0
     out = scan_secrets(docs.select(F.struct("*").alias("row"), F.col(text_column)), text_column)
     out = out.select("row", F.when(has_any, redacted).otherwise(text).alias("clean"),

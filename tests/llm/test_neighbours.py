@@ -30,6 +30,15 @@ def test_recall_order_and_scores(spark):
     assert hits >= 0.9 * 150 * 20
 
 
+def test_other_columns_and_double_precision(spark):
+    rows = [(i, [1.0 + i * 1e-12, 0.0], "x", "y", 1) for i in range(5)]
+    table = usable_vectors(spark.createDataFrame(
+        rows, "vec_id long, embedding array<double>, part string, v string, score int"))
+    got = nearest_neighbours(table, table.where("vec_id = 0"), k=2).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [
+        (1, 4, 1.0 + 4e-12), (2, 3, 1.0 + 3e-12)]
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0], "a"), (0, [1.0, 0.0], "a"), (1, [0.5, 0.5], "a"), (2, None, "a"),
             (3, [0.0, 0.0], "a"), (4, [float("nan"), 1.0], "a"), (5, [None, 1.0], "a"),

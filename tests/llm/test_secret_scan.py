@@ -9,6 +9,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -100,5 +101,18 @@ def test_redaction_keeps_rows_columns_and_the_other_text(spark):
     assert redact_secrets(with_clashing_columns(docs)).count() == docs.count()
 
 
+def test_a_list_of_100000_checksums_takes_seconds(spark):
+    draw = random.Random(3)
+    sums = [f"{draw.getrandbits(160):040x}" for _ in range(100_000)]
+    text = "\n".join(f"{s}  \U0001F600 file{i}" for i, s in enumerate(sums))
+    docs = frame(spark, [(1, text, None, None, None)])
+    began = time.monotonic()
+    row = scan_secrets(docs).select(F.size("secrets.known"), F.size("secrets.added")).first()
+    clean = redact_secrets(docs).first()["text"]
+    assert time.monotonic() - began < 60  # hours, if it grew with the square
+    assert tuple(row) == (100_000, 0)
+    assert clean == "\n".join(f"[SECRET]  \U0001F600 file{i}" for i in range(100_000))
+
+
 def test_empty_table(spark):
     assert scan_secrets(frame(spark, [])).count() == 0
