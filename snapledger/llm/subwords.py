@@ -1,8 +1,8 @@
 """SentencePiece encoding with seeded merge dropout, and decoding.
 
 A text is split into characters, and neighbouring pieces are merged in order
-of the model's scores.  With dropout every merge is skipped with the same
-probability, on its own, so a word is split differently from place to place,
+of the model's scores.  With dropout a keyed hash decides for every merge whether
+it is skipped, so a word is split differently from place to place,
 row to row and seed to seed, while decoding always gives the text back.
 """
 
@@ -11,27 +11,29 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import random
 import re
 from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.llm.common import read_corpus_table, text_or_empty
+from snapledger.llm.common import read_corpus_table, saved, text_or_empty
+from snapledger.session import checked_broadcast
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 17
 REMEMBERED = 300_000
-# More merges than any text has.
-NEVER = 1 << 62
+# Merges of a part whose skips are drawn for all parts of a text at once.
+FIRST = 16
+# Hashes of repeated rows that are broadcast, at most (16 MB); more are joined by shuffle.
+MOST_HASHES = 2_000_000
 # Parts of fewer characters are merged in a plain list, which is quicker than an agenda.
 SHORT_PART = 50
 
@@ -43,7 +45,7 @@ PART = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 class PieceCodec:
     """Encoder and decoder of a SentencePiece model of the merge type with byte fallback."""
 
-    def __init__(self, pieces: list[tuple[str, float]], dropout: float = 0.0, seed: int = 0):
+    def __init__(self, pieces: Sequence[tuple[str, float]], dropout: float = 0.0, seed: int = 0):
         self.ids = {p: i for i, (p, _) in enumerate(pieces) if not re.fullmatch("<.*>", p)}
         self.costs = {p: -pieces[i][1] for p, i in self.ids.items()}
         names = {p: i for i, (p, _) in enumerate(pieces)}
@@ -51,19 +53,23 @@ class PieceCodec:
         self.content = [p.encode() if p in self.ids else b"" for p, _ in pieces]
         for b, i in enumerate(self.bytes):
             self.content[i] = bytes([b])
-        self.dropout, self.seed = dropout, seed
-        # Ids by part and skips, with the number of merges after the last skip.
-        self.known: dict[tuple[str, tuple[int, ...]], tuple[tuple[int, ...], int]] = {}
-
-    def gaps(self, key: int | str) -> Iterator[int]:
-        """How many merges happen before each skipped one; ``key`` and the seed choose them."""
-        if self.dropout <= 0:
-            while True:
-                yield NEVER
-        draw = random.Random(f"{self.seed}/{key}").random
-        scale = 1 / math.log1p(-self.dropout) if self.dropout < 1 else 0.0
-        while True:
-            yield int(math.log(1.0 - draw()) * scale)
+        self.limit, self.seed = round(dropout * 65536), seed
+        # Ids by part for parts without a skip, with a bit for every merge tried.
+        self.plain: dict[str, tuple[tuple[int, ...], int]] = {}
+        # The same by part and skips.
+        self.known: dict[tuple[str, int], tuple[tuple[int, ...], int]] = {}
+
+    def skipped(self, key: int, places: np.ndarray, n: int) -> np.ndarray:
+        """Whether each of the first ``n`` merges tried at each of ``places`` is skipped.
+
+        A keyed hash of the place and four merges gives 16 bits for each of them.
+        """
+        mixed = (np.uint64(key) + places.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+                 + np.arange(-(-n // 4), dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(31)
+        return mixed.view(np.uint16)[:, :n] < self.limit
 
     def encode(self, text: str, key: int | str = 0) -> array:
         """Piece ids of ``text``; every ``key`` skips other merges.
@@ -71,63 +77,77 @@ class PieceCodec:
         What is remembered of a part holds for the same skips only, so it saves
         time and doesn't make places alike.
         """
-        out, known, gaps = array("i"), self.known, self.gaps(key)
-        left = next(gaps)  # merges until the next skipped one
-        for part in PART.findall(" " + text) if text else ():
-            skips: tuple[int, ...] = ()
-            found = known.get((part, skips))
-            while found and left < found[1]:
-                skips += (left,)
-                left = next(gaps)
-                found = known.get((part, skips))
-            if found:
-                ids = found[0]
-                left -= found[1]
+        out, plain = array("i"), self.plain
+        parts = PART.findall(" " + text) if text else []
+        number = int.from_bytes(blake2b(f"{self.seed}/{key}".encode(), digest_size=8).digest())
+        first = np.packbits(self.skipped(number, np.arange(len(parts)), FIRST), axis=1,
+                            bitorder="little").view(np.uint16).ravel().tolist()
+        for place, (part, skips) in enumerate(zip(parts, first)):
+            found = plain.get(part)
+            if found and not skips & found[1]:
+                out.extend(found[0])
+            elif len(part) < SHORT_PART:
+                out.extend(self._short(part, skips, number, place))
             else:
-                turns = [*skips, left]
-                merge = self.merge_short if len(part) < SHORT_PART else self.merge_long
-                pieces, left = merge(part, turns, gaps)
-                ids = self._numbers(pieces)
-                if len(part) < SHORT_PART and len(known) < REMEMBERED:
-                    known[part, tuple(turns[:-1])] = ids, turns[-1] - left
-            out.extend(ids)
+                out.extend(self._numbers(self.merge_long(
+                    part, self.skipped(number, np.array([place]), 3 * len(part))[0].tobytes())))
         return out
 
-    def merge_short(self, part: str, turns: list[int],
-                    gaps: Iterator[int]) -> tuple[list[str], int]:
-        """The same as ``merge_long``, in time that grows with the square of the length."""
-        pieces, left, turn = list(part), turns[0], 0
+    def _short(self, part: str, wanted: int, number: int, place: int) -> tuple[int, ...]:
+        """Ids of a short part, remembered for the skips that it came to."""
+        skips, complete = 0, False
+        while True:
+            found = self.known.get((part, skips))
+            if not found:
+                pieces, tried = self.merge_short(part, wanted)
+                found = self._numbers(pieces), (1 << tried) - 1
+            if found[1] >> FIRST and not complete:
+                bits = self.skipped(number, np.array([place]), 3 * len(part))[0]
+                wanted = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+                skips, complete = 0, True
+                continue
+            more = wanted & found[1] & ~skips
+            if (part, skips) in self.known and more:
+                skips |= more & -more
+                continue
+            if len(self.known) < REMEMBERED:
+                self.known[part, skips | more] = found
+                if not skips | more and not found[1] >> FIRST:
+                    self.plain[part] = found
+            return found[0]
+
+    def merge_short(self, part: str, skips: int) -> tuple[list[str], int]:
+        """The same as ``merge_long``, in time that grows with the square of the length.
+
+        ``skips`` has a bit for each merge tried.  Also returns how many were tried.
+        """
+        pieces, tried = list(part), 0
         costs = [self.costs.get(a + b, math.inf) for a, b in zip(pieces, pieces[1:])]
         while costs and (least := min(costs)) < math.inf:
             i = costs.index(least)
-            if not left:
+            tried += 1
+            if skips >> tried - 1 & 1:
                 costs[i] = math.inf
-                turn += 1
-                if turn == len(turns):
-                    turns.append(next(gaps))
-                left = turns[turn]
                 continue
-            left -= 1
             pieces[i] = merged = pieces[i] + pieces[i + 1]
             del pieces[i + 1], costs[i]
             if i:
                 costs[i - 1] = self.costs.get(pieces[i - 1] + merged, math.inf)
             if i < len(costs):
                 costs[i] = self.costs.get(merged + pieces[i + 1], math.inf)
-        return pieces, left
+        return pieces, tried
 
-    def merge_long(self, part: str, turns: list[int],
-                   gaps: Iterator[int]) -> tuple[list[str], int]:
+    def merge_long(self, part: str, skips: bytes) -> list[str]:
         """Merge the characters of ``part``, best score first and then from the left.
 
-        ``turns`` says how many merges happen before each skipped one and grows
-        from ``gaps`` as needed.  Also returns what is left of its last number.
+        ``skips`` has a byte for each merge tried: at most three a character, as
+        every merge makes at most two new pairs.
         """
         pieces: list[str | None] = list(part)
-        ahead, turn = turns[0], 0
         after = list(range(1, len(pieces) + 1))
         before = list(range(-1, len(pieces) - 1))
         agenda: list[tuple[float, int, str]] = []
+        skip = iter(skips)
 
         def propose(left: int) -> None:
             if left >= 0 and after[left] < len(pieces):
@@ -144,20 +164,15 @@ class PieceCodec:
                     or len(pieces[left]) + len(pieces[right]) != len(merged)
                     or pieces[left] + pieces[right] != merged):
                 continue  # one of the two was merged otherwise in the meantime
-            if not ahead:
-                turn += 1
-                if turn == len(turns):
-                    turns.append(next(gaps))
-                ahead = turns[turn]
+            if next(skip):
                 continue
-            ahead -= 1
             pieces[left], pieces[right] = merged, None
             after[left] = after[right]
             if after[left] < len(pieces):
                 before[after[left]] = left
             propose(before[left])
             propose(left)
-        return [piece for piece in pieces if piece is not None], ahead
+        return [piece for piece in pieces if piece is not None]
 
     def _numbers(self, pieces: list[str]) -> tuple[int, ...]:
         """Ids of ``pieces``; characters that the model lacks become bytes."""
@@ -181,31 +196,50 @@ def read_pieces(model_path: str) -> list[tuple[str, float]]:
             for i in range(model.get_piece_size())]
 
 
+@lru_cache(maxsize=1)
+def shared_codec(pieces: tuple[tuple[str, float], ...], dropout: float, seed: int) -> PieceCodec:
+    """One codec for all tasks of a worker process, so that words stay remembered."""
+    return PieceCodec(pieces, dropout, seed)
+
+
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """(doc_id, text) rows with ``copy``: 0, or from 1 up where equal rows repeat.
+
+    Only hashes are grouped to find repeated rows, and only those rows are
+    moved.  Each is moved once per task, however often it repeats.
+    """
+    hashed = rows.withColumn("h", F.xxhash64("doc_id", "text"))
+    repeated = saved(hashed.groupBy("h").count().where("count > 1").select("h"), "repeated")
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(0))
+    repeated = checked_broadcast(repeated, MOST_HASHES)
+    copies = hashed.join(repeated, "h", "left_semi").groupBy("doc_id", "text").count().select(
+        "doc_id", "text", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    return hashed.join(repeated, "h", "left_anti").select(
+        "doc_id", "text", F.lit(0).alias("copy")).unionByName(copies.repartition("doc_id", "copy"))
+
+
 def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
                      seed: int = SEED, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """(doc_id, n_pieces, pieces, restored) of every document, one row out per row in.
 
     ``restored`` says whether decoding the pieces gave the text back.  Null
-    and empty texts have no pieces.  The model is read where this function is
-    called and sent along with the tasks (half a megabyte).
+    and empty texts have no pieces.  Other columns are ignored.  The model is read
+    where this function is called and sent along with the tasks (half a megabyte).
 
-    Repeated rows skip different merges: they are numbered within their
-    partition, and the partition's number counts too.  The same rows in other
-    partitions are therefore split differently.
+    Skips depend on the id, the text and, for repeated rows, the number of the
+    copy, and not on how the rows are split into partitions.
     """
-    pieces = read_pieces(model_path)
+    pieces = tuple(read_pieces(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(pieces, dropout, seed)
-        partition, seen = TaskContext.get().partitionId(), Counter()
+        codec = shared_codec(pieces, dropout, seed)
         for batch in batches:
             flat, ends, restored = array("i"), [0], []
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            for doc_id, text, copy in zip(*(batch.column(c) for c in ("doc_id", "text", "copy"))):
                 text = text.as_py()
-                row = doc_id.as_py(), crc32(text.encode())
-                seen[row] += 1
-                ids = codec.encode(text, f"{row}/{partition}/{seen[row]}")
+                ids = codec.encode(text, f"{doc_id.as_py()}/{crc32(text.encode())}/{copy.as_py()}")
                 restored.append(codec.decode(ids) == text)
                 flat.extend(ids)
                 ends.append(len(flat))
@@ -218,7 +252,7 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        text_or_empty(text_column).alias("text"))
-    return rows.mapInArrow(
+    return numbered_copies(rows).mapInArrow(
         encode, "doc_id long, n_pieces int, pieces array<int>, restored boolean")
 
 

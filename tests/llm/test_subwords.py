@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -39,12 +40,10 @@ def test_both_ways_to_merge_agree(model_path):
     codec = PieceCodec(read_pieces(model_path), 0.3, 7)
     for part in {" " + word for text in TEXTS for word in text[:5000].split()}:
         for key in range(3):
-            results = []
-            for merge in (codec.merge_short, codec.merge_long):
-                gaps = codec.gaps(key)
-                turns = [next(gaps)]
-                results.append((merge(part[:200], turns, gaps), turns))
-            assert results[0] == results[1]
+            bits = codec.skipped(key, np.array([5]), 3 * len(part[:200]))[0]
+            skips = sum(1 << i for i, bit in enumerate(bits) if bit)
+            assert codec.merge_short(part[:200], skips)[0] == codec.merge_long(
+                part[:200], bits.tobytes())
 
 
 def test_remembered_words_are_split_like_new_ones(model_path):
@@ -69,6 +68,13 @@ def test_a_word_is_split_in_many_ways(spark, model_path):
     assert len({tuple(r["pieces"]) for r in rows}) == 40
 
 
+def test_partitions_do_not_change_the_pieces(spark, model_path):
+    docs = frame(spark).unionByName(frame(spark)).unionByName(frame(spark).where("doc_id = 7"))
+    one, many = (sorted((str(r["doc_id"]), tuple(r["pieces"])) for r in encode_documents(
+        docs.repartition(n), model_path).collect()) for n in (1, 5))
+    assert one == many and len(one) == docs.count()
+
+
 def test_every_row_is_encoded(spark, model_path):
     docs = with_clashing_columns(frame(spark))
     rows = encode_documents(docs, model_path).collect()
