@@ -174,10 +174,9 @@ class FolderLake:
             schema = ", ".join(f"`{name}` {spark_type}" for name, spark_type in row.layout)
             scan = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(
                 *[f"{self.root}/{folder}" for folder in sorted(row.folders)])
-            parts = path_parts(F.col("_metadata.file_path"))
+            schema_name, table_name, _ = path_parts(F.col("_metadata.file_path"))
             scans.append(scan.select(
-                F.element_at(parts, 1).alias("table_schema"),
-                F.element_at(parts, 2).alias("table_name"),
+                schema_name.alias("table_schema"), table_name.alias("table_name"),
                 *[F.col(f"`{name}`").cast(wanted[name]).alias(name) for name, _ in row.layout]))
         stacked = scans[0]
         for scan in scans[1:]:

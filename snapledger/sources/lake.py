@@ -77,9 +77,12 @@ def column_inventory(lake_columns: DataFrame, lake_files: DataFrame) -> DataFram
     )
 
 
-def path_parts(path: F.Column) -> F.Column:
-    """[schema, table, file name] of a data file's path."""
-    return F.split(F.regexp_replace(path, r"^.*?/(?=[^/]+/[^/]+/[^/]+$)", ""), "/")
+def path_parts(path: F.Column) -> list[F.Column]:
+    """Schema, table and file name of a data file's path.
+
+    Scans evaluate them for every row, so they are plain searches for the last slashes.
+    """
+    return [F.substring_index(F.substring_index(path, "/", -n), "/", 1) for n in (3, 2, 1)]
 
 
 def stored_files(spark: SparkSession, root: str) -> DataFrame:
@@ -94,10 +97,9 @@ def stored_files(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.parquet").load(root.rstrip("/"))
         .select("path", "modificationTime", "length")
     )
-    parts = path_parts(F.col("path"))
+    schema, table, _ = path_parts(F.col("path"))
     return files.select(
-        "path", F.element_at(parts, 1).alias("table_schema"),
-        F.element_at(parts, 2).alias("table_name"),
+        "path", schema.alias("table_schema"), table.alias("table_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").cast("bigint").alias("size_bytes"),
     )
@@ -106,4 +108,4 @@ def stored_files(spark: SparkSession, root: str) -> DataFrame:
 def listing_from_storage(spark: SparkSession, root: str) -> DataFrame:
     """A ``lake_files`` listing of the files under ``root`` (see ``stored_files``)."""
     return stored_files(spark, root).withColumn(
-        "path", F.concat(F.lit("warehouse/"), F.array_join(path_parts(F.col("path")), "/")))
+        "path", F.concat(F.lit("warehouse/"), F.concat_ws("/", *path_parts(F.col("path")))))

@@ -9,6 +9,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from test_plans import plan_text
 from snapledger.plans.catalog_jobs import update_catalog
 from snapledger.plans.inputs import FolderInputs
 from snapledger.plans.registration import view_rows
@@ -87,6 +88,14 @@ def test_tables_with_other_columns_are_read_together(spark, workdir):
     assert common_type({"float", "decimal(5,2)"}) == "double"
 
 
+def test_rows_are_tagged_without_a_pattern_search(spark, workdir):
+    table(spark, workdir, "x", [(1,), (2,)], "id int")
+    lake = FolderLake(spark, workdir)
+    rows = lake.rows(lake.files)
+    assert "regexp" not in plan_text(rows)
+    assert {tuple(r) for r in rows.collect()} == {("ny", "x", 1), ("ny", "x", 2)}
+
+
 def test_runs_continue_the_newest_registry(spark, workdir):
     lake, base = f"{workdir}/lake", f"{workdir}/registry"
     table(spark, lake, ident(2), [("a",)], "tmc string")
