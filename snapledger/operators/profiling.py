@@ -8,6 +8,9 @@ the final count by snapshot.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,16 +73,16 @@ def column_stats(scanned: DataFrame, columns: list[tuple[str, str]],
                  approximate: bool = False) -> DataFrame:
     """Per snapshot and column: ``n_rows``, ``n_null`` and ``n_distinct`` (non-null values).
 
-    ``columns`` are (name, Spark type) pairs.  Exact distinct counts are
-    planned by Spark as one expanded aggregation over (snapshot, column,
-    value); the approximate form merges HLL sketches and never groups by
-    value.
+    ``columns`` are (name, Spark type) pairs.  Exact distinct counts group by
+    (snapshot, column, value); the approximate form merges HLL sketches and
+    never groups by value.
     """
+    if not approximate:
+        return _exact_column_stats(scanned, columns)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c, dtype in columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
-        distinct = (approx_distinct(F.col(c), dtype) if approximate else F.count_distinct(c))
-        aggs.append(distinct.alias(f"distinct__{c}"))
+        aggs.append(approx_distinct(F.col(c), dtype).alias(f"distinct__{c}"))
     wide = scanned.groupBy(*SNAPSHOT).agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"null__{c}").alias("n_null"),
@@ -93,6 +96,37 @@ def column_stats(scanned: DataFrame, columns: list[tuple[str, str]],
     )
 
 
+# Types that fit into a wider one without two values becoming equal.
+WIDER_TYPES = {"boolean": "bigint", "tinyint": "bigint", "smallint": "bigint", "int": "bigint",
+               "float": "double", "date": "timestamp_ntz"}
+
+
+def _exact_column_stats(scanned: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Exact column statistics, from one narrow row per row and column.
+
+    Columns of the same (wider) type share a value column, so that the key of a
+    group has a few fields, however many columns there are.
+    """
+    kept_as = [WIDER_TYPES.get(dtype, dtype) for _, dtype in columns]
+    types = sorted(set(kept_as))
+    values = [f"value{i}" for i in range(len(types))]
+    entries = []
+    for i, (c, _) in enumerate(columns):
+        entries += [F.lit(i), *[(F.col(c) if t == kept_as[i] else F.lit(None)).cast(t)
+                                for t in types]]
+    narrow = scanned.select(
+        *SNAPSHOT, F.stack(F.lit(len(columns)), *entries).alias("column_index", *values))
+    groups = narrow.groupBy(*SNAPSHOT, "column_index", *values).agg(F.count(F.lit(1)).alias("n"))
+    is_null = reduce(and_, [F.col(v).isNull() for v in values])
+    names = F.array(*[F.lit(c) for c, _ in columns])
+    return groups.groupBy(*SNAPSHOT, "column_index").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"),
+        F.count_if(~is_null).alias("n_distinct"),
+    ).select(*SNAPSHOT, F.get(names, F.col("column_index")).alias("column_name"),
+             "n_rows", "n_null", "n_distinct")
+
+
 def listed_columns(catalog: DataFrame, column_map: dict[str, str],
                    names_column: str = "column_names") -> DataFrame:
     """(snapshot, column_name, published column) for every listed data column."""

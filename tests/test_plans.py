@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import importlib
 import io
+import re
 import tempfile
 
 import pytest
@@ -93,3 +94,10 @@ def test_partitioned_rows_are_pruned_by_the_catalogue(spark, data_dir, scratch):
     pruned = profile_jobs.current_segments(spark, root)
     assert "dynamicpruningexpression" in plan_text(pruned)
     assert pruned.count() == profile_jobs.current_segments(spark, src).count()
+
+
+def test_column_profile_groups_by_few_fields(spark, data_dir):
+    from snapledger.plans import profile_jobs
+    text = plan_text(profile_jobs.snapshot_column_profile(spark, f"{data_dir}/sf0.001"))
+    keys = re.findall(r"^Keys \[(\d+)\]", text, re.MULTILINE)
+    assert keys and max(map(int, keys)) < 12 < len(IDENTIFICATION.column_names)
