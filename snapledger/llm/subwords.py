@@ -16,6 +16,8 @@ from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import repeat
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -54,10 +56,11 @@ class PieceCodec:
         for b, i in enumerate(self.bytes):
             self.content[i] = bytes([b])
         self.limit, self.seed = round(dropout * 65536), seed
-        # Ids by part for parts without a skip, with a bit for every merge tried.
-        self.plain: dict[str, tuple[tuple[int, ...], int]] = {}
+        # Ids (as bytes of C integers) by part for parts without a skip, with a bit for
+        # every merge tried.
+        self.plain: dict[str, tuple[bytes, int]] = {}
         # The same by part and skips.
-        self.known: dict[tuple[str, int], tuple[tuple[int, ...], int]] = {}
+        self.known: dict[tuple[str, int], tuple[bytes, int]] = {}
 
     def skipped(self, key: int, places: np.ndarray, n: int) -> np.ndarray:
         """Whether each of the first ``n`` merges tried at each of ``places`` is skipped.
@@ -77,7 +80,7 @@ class PieceCodec:
         What is remembered of a part holds for the same skips only, so it saves
         time and doesn't make places alike.
         """
-        out, plain = array("i"), self.plain
+        out, plain = [], self.plain
         parts = PART.findall(" " + text) if text else []
         number = int.from_bytes(blake2b(f"{self.seed}/{key}".encode(), digest_size=8).digest())
         first = np.packbits(self.skipped(number, np.arange(len(parts)), FIRST), axis=1,
@@ -85,33 +88,41 @@ class PieceCodec:
         for place, (part, skips) in enumerate(zip(parts, first)):
             found = plain.get(part)
             if found and not skips & found[1]:
-                out.extend(found[0])
+                out.append(found[0])
             elif len(part) < SHORT_PART:
-                out.extend(self._short(part, skips, number, place))
+                out.append(self._short(part, skips, number, place, found))
             else:
-                out.extend(self._numbers(self.merge_long(
+                out.append(self._numbers(self.merge_long(
                     part, self.skipped(number, np.array([place]), 3 * len(part))[0].tobytes())))
-        return out
+        return array("i", b"".join(out))
 
-    def _short(self, part: str, wanted: int, number: int, place: int) -> tuple[int, ...]:
-        """Ids of a short part, remembered for the skips that it came to."""
-        skips, complete = 0, False
+    def _short(self, part: str, wanted: int, number: int, place: int,
+               found: tuple[bytes, int] | None) -> bytes:
+        """Ids of a short part, remembered for the skips that it came to.
+
+        ``found`` is what is remembered of the part without a skip.
+        """
+        known, skips, complete = self.known, 0, False
+        found = found or known.get((part, 0))
         while True:
-            found = self.known.get((part, skips))
-            if not found:
+            fresh = not found
+            if fresh:
                 pieces, tried = self.merge_short(part, wanted)
                 found = self._numbers(pieces), (1 << tried) - 1
             if found[1] >> FIRST and not complete:
                 bits = self.skipped(number, np.array([place]), 3 * len(part))[0]
                 wanted = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-                skips, complete = 0, True
+                skips, complete, found = 0, True, known.get((part, 0))
                 continue
             more = wanted & found[1] & ~skips
-            if (part, skips) in self.known and more:
+            if not fresh:
+                if not more:
+                    return found[0]
                 skips |= more & -more
+                found = known.get((part, skips))
                 continue
-            if len(self.known) < REMEMBERED:
-                self.known[part, skips | more] = found
+            if len(known) < REMEMBERED:
+                known[part, skips | more] = found
                 if not skips | more and not found[1] >> FIRST:
                     self.plain[part] = found
             return found[0]
@@ -121,20 +132,22 @@ class PieceCodec:
 
         ``skips`` has a bit for each merge tried.  Also returns how many were tried.
         """
+        cost, never = self.costs.get, math.inf
         pieces, tried = list(part), 0
-        costs = [self.costs.get(a + b, math.inf) for a, b in zip(pieces, pieces[1:])]
-        while costs and (least := min(costs)) < math.inf:
+        costs = list(map(cost, map(add, part, part[1:]), repeat(never)))
+        while costs and (least := min(costs)) < never:
             i = costs.index(least)
+            skip = skips >> tried & 1
             tried += 1
-            if skips >> tried - 1 & 1:
-                costs[i] = math.inf
+            if skip:
+                costs[i] = never
                 continue
             pieces[i] = merged = pieces[i] + pieces[i + 1]
             del pieces[i + 1], costs[i]
             if i:
-                costs[i - 1] = self.costs.get(pieces[i - 1] + merged, math.inf)
+                costs[i - 1] = cost(pieces[i - 1] + merged, never)
             if i < len(costs):
-                costs[i] = self.costs.get(merged + pieces[i + 1], math.inf)
+                costs[i] = cost(merged + pieces[i + 1], never)
         return pieces, tried
 
     def merge_long(self, part: str, skips: bytes) -> list[str]:
@@ -174,15 +187,15 @@ class PieceCodec:
             propose(left)
         return [piece for piece in pieces if piece is not None]
 
-    def _numbers(self, pieces: list[str]) -> tuple[int, ...]:
-        """Ids of ``pieces``; characters that the model lacks become bytes."""
+    def _numbers(self, pieces: list[str]) -> bytes:
+        """Ids of ``pieces``; characters that the model lacks become byte pieces."""
         ids: list[int] = []
         for piece in pieces:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.bytes[b] for b in piece.encode())
-        return tuple(ids)
+        return array("i", ids).tobytes()
 
     def decode(self, ids: array | list[int]) -> str:
         """The text that ``encode`` turned into ``ids``."""
