@@ -16,12 +16,13 @@ from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import blake2b
-from itertools import repeat
+from itertools import pairwise, repeat
 from operator import add
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +32,76 @@ from snapledger.session import checked_broadcast
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 17
-REMEMBERED = 300_000
-# Merges of a part whose skips are drawn for all parts of a text at once.
-FIRST = 16
 # Hashes of repeated rows that are broadcast, at most (16 MB); more are joined by shuffle.
 MOST_HASHES = 2_000_000
-# Parts of fewer characters are merged in a plain list, which is quicker than an agenda.
-SHORT_PART = 50
+# Parts of fewer characters are merged side by side, as columns of a matrix: those of at most
+# COLUMN characters in one, and longer ones in another.  Fewer than FEW longer ones are merged
+# in a plain list each, which is quicker than an agenda.
+SHORT_PART, COLUMN, FEW = 50, 16, 50
+# Parts merged side by side, so that they fit a processor's cache, and characters of texts
+# encoded together, about.
+PARTS, CHARACTERS = 8_000, 1_000_000
+# Random places tried for the pairs of a piece before the table of pairs grows.
+TRIES = 1_000
+# Cost of a pair that doesn't merge.
+NEVER = 1 << 62
+
+
+class MergeTable:
+    """Pieces and characters as numbers, and what each pair of them merges to.
+
+    The pairs of one left number lie in ``merged`` from its ``offset`` on, at the places of
+    their right numbers.  Pairs of several left numbers are interleaved, so ``left`` tells
+    whose pair a place holds.
+    """
 
-# No piece of the model has a blank after another character, or holds a line end, so that
-# texts can be merged part by part.
-PART = re.compile(r"\n| +[^ \n]*|[^ \n]+")
+    def __init__(self, costs: dict[str, float]):
+        names = list(dict.fromkeys([*costs, *"".join(costs)]))
+        self.numbers = numbers = {name: i for i, name in enumerate(names)}
+        # Numbers of an unknown character, of the border of a part, and of a place whose
+        # character belongs to the piece before it.
+        self.other, self.border, self.gone = range(len(names), len(names) + 3)
+        self.characters = np.full(0x110000, self.other, np.int32)
+        for name, i in numbers.items():
+            if len(name) == 1:
+                self.characters[ord(name)] = i
+        ranks = {cost: i for i, cost in enumerate(sorted(set(costs.values())))}
+        rows: dict[int, list[tuple[int, int]]] = {}
+        for name, cost in costs.items():
+            for i in range(1, len(name)):
+                a, b = numbers.get(name[:i]), numbers.get(name[i:])
+                if a is not None and b is not None:
+                    rows.setdefault(a, []).append((b, ranks[cost] << 32 | numbers[name]))
+        self.offset = np.zeros(len(names) + 3, np.int64)
+        size = 8 * len(names) + 4 * sum(map(len, rows.values()))
+        self.left = np.full(size + len(self.offset), -1, np.int32)
+        self.merged = np.full(len(self.left), NEVER)
+        tries = np.random.default_rng(0)
+        for a, row in sorted(rows.items(), key=lambda item: -len(item[1])):
+            right, merged = np.array(row).T
+            offset = 0
+            for _ in range(TRIES):
+                if (self.left[offset + right] < 0).all():
+                    break
+                offset = int(tries.integers(size))
+            else:  # no gap fits, so the pairs go behind all others
+                offset = len(self.left)
+                size = offset + 1
+                self.left = np.append(self.left, np.full(len(self.offset), -1, np.int32))
+                self.merged = np.append(self.merged, np.full(len(self.offset), NEVER))
+            self.offset[a] = offset
+            self.left[offset + right], self.merged[offset + right] = a, merged
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the score, times 2**32, plus number of what each pair merges to, or NEVER."""
+        place = self.offset[left] + right
+        return np.where(self.left[place] == left, self.merged[place], NEVER)
+
+
+@lru_cache(maxsize=2)
+def merge_table(costs: tuple[tuple[str, float], ...]) -> MergeTable:
+    """One table for all encoders of a model."""
+    return MergeTable(dict(costs))
 
 
 class PieceCodec:
@@ -56,76 +116,136 @@ class PieceCodec:
         for b, i in enumerate(self.bytes):
             self.content[i] = bytes([b])
         self.limit, self.seed = round(dropout * 65536), seed
-        # Ids (as bytes of C integers) by part for parts without a skip, with a bit for
-        # every merge tried.
-        self.plain: dict[str, tuple[bytes, int]] = {}
-        # The same by part and skips.
-        self.known: dict[tuple[str, int], tuple[bytes, int]] = {}
+        self.table = merge_table(tuple(self.costs.items()))
+        # Piece ids by number: -1 for characters that become byte pieces, -2 for no piece.
+        self.piece_ids = np.array([self.ids.get(p, -1) for p in self.table.numbers] + [-1, -2, -2],
+                                  np.int32)
 
-    def skipped(self, key: int, places: np.ndarray, n: int) -> np.ndarray:
+    def skipped(self, key: int | np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
         """Whether each of the first ``n`` merges tried at each of ``places`` is skipped.
 
         A keyed hash of the place and four merges gives 16 bits for each of them.
+        ``key`` is one for all places or one for each.
         """
-        mixed = (np.uint64(key) + places.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
-                 + np.arange(-(-n // 4), dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+        start = np.uint64(key) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = start[:, None] + np.arange(-(-n // 4), dtype=np.uint64) * np.uint64(
+            0xD1B54A32D192ED03)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
             mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
         mixed ^= mixed >> np.uint64(31)
         return mixed.view(np.uint16)[:, :n] < self.limit
 
     def encode(self, text: str, key: int | str = 0) -> array:
-        """Piece ids of ``text``; every ``key`` skips other merges.
-
-        What is remembered of a part holds for the same skips only, so it saves
-        time and doesn't make places alike.
+        """Piece ids of ``text``; every ``key`` skips other merges."""
+        return array("i", self.encode_all([text], [key])[0].tobytes())
+
+    def encode_all(self, texts: Sequence[str],
+                   keys: Sequence[int | str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all ``texts``, one after the other, and where those of each text end."""
+        whole = "".join(" " + text for text in texts if text)
+        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([len(text) + 1 if text else 0 for text in texts])
+        # No piece of the model has a blank after another character, or holds a line end, so
+        # that a part begins at each line end, after it, and at the first of several blanks.
+        blank, line = codes == ord(" "), codes == ord("\n")
+        begins = line.copy()
+        begins[1:] |= line[:-1] | blank[1:] & ~blank[:-1]
+        begins[np.append(0, ends[:-1])[np.diff(ends, prepend=0) > 0]] = True
+        starts = np.append(np.flatnonzero(begins), len(codes))
+        counts = np.diff(np.searchsorted(starts[:-1], ends), prepend=0)
+        places = np.arange(len(starts) - 1) - np.repeat(np.cumsum(counts) - counts, counts)
+        numbers = np.repeat(np.array([int.from_bytes(blake2b(
+            f"{self.seed}/{key}".encode(), digest_size=8).digest()) for key in keys], np.uint64),
+            counts)
+        found = np.empty(len(codes), np.int32)
+        for i in range(0, len(places), PARTS):
+            some = starts[i:i + PARTS + 1]
+            found[some[0]:some[-1]] = self.merge_parts(
+                codes[some[0]:some[-1]], some - some[0], numbers[i:i + PARTS], places[i:i + PARTS])
+        ids = self.piece_ids[found]
+        sizes = (ids > -2).astype(np.int64)
+        other = ids == -1
+        if other.any():
+            rare = codes[other]
+            sizes[other] += (rare > 0x7F).astype(int) + (rare > 0x7FF) + (rare > 0xFFFF)
+            in_bytes = np.repeat(other, sizes)
+            ids = np.repeat(ids, sizes)
+            ids[in_bytes] = np.array(self.bytes, np.int32)[np.frombuffer(
+                rare.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        else:
+            ids = ids[ids > -2]
+        return ids, np.append(0, np.cumsum(sizes))[ends]
+
+    def merge_parts(self, codes: np.ndarray, starts: np.ndarray, keys: np.ndarray,
+                    places: np.ndarray) -> np.ndarray:
+        """Number of the piece that begins at each of ``codes``, or that none does.
+
+        Each part between two ``starts`` is merged on its own.
         """
-        out, plain = [], self.plain
-        parts = PART.findall(" " + text) if text else []
-        number = int.from_bytes(blake2b(f"{self.seed}/{key}".encode(), digest_size=8).digest())
-        first = np.packbits(self.skipped(number, np.arange(len(parts)), FIRST), axis=1,
-                            bitorder="little").view(np.uint16).ravel().tolist()
-        for place, (part, skips) in enumerate(zip(parts, first)):
-            found = plain.get(part)
-            if found and not skips & found[1]:
-                out.append(found[0])
-            elif len(part) < SHORT_PART:
-                out.append(self._short(part, skips, number, place, found))
+        table, lengths = self.table, np.diff(starts)
+        # A border stands before and after each part.
+        borders = starts + np.arange(len(starts))
+        spots = np.arange(len(codes)) + np.repeat(np.arange(1, len(starts)), lengths)
+        row = np.full(borders[-1] + 1, table.border, np.int32)
+        row[spots] = table.characters[codes]
+        alone = lengths >= SHORT_PART
+        for least, most in ((2, COLUMN), (COLUMN + 1, SHORT_PART - 1)):
+            some = (lengths >= least) & (lengths <= most)
+            if least > COLUMN and some.sum() < FEW:
+                alone |= some
             else:
-                out.append(self._numbers(self.merge_long(
-                    part, self.skipped(number, np.array([place]), 3 * len(part))[0].tobytes())))
-        return array("i", b"".join(out))
-
-    def _short(self, part: str, wanted: int, number: int, place: int,
-               found: tuple[bytes, int] | None) -> bytes:
-        """Ids of a short part, remembered for the skips that it came to.
-
-        ``found`` is what is remembered of the part without a skip.
+                self.merge_columns(row, borders[:-1][some], lengths[some],
+                                   self.skipped(keys[some], places[some], 3 * most))
+        for i in np.flatnonzero(alone):
+            text = codes[starts[i]:starts[i + 1]].tobytes().decode("utf-32-le")
+            skips = self.skipped(keys[i], places[i:i + 1], 3 * len(text))[0]
+            if len(text) < SHORT_PART:
+                pieces, _ = self.merge_short(text, int.from_bytes(
+                    np.packbits(skips, bitorder="little").tobytes(), "little"))
+            else:
+                pieces = self.merge_long(text, skips.tobytes())
+            begins = borders[i] + 1 + np.cumsum([0, *map(len, pieces)])
+            row[begins[0]:begins[-1]] = table.gone
+            row[begins[:-1]] = [table.numbers.get(piece, table.other) for piece in pieces]
+        return row[spots]
+
+    def merge_columns(self, row: np.ndarray, borders: np.ndarray, lengths: np.ndarray,
+                      skips: np.ndarray) -> None:
+        """The same as ``merge_long`` for many parts, trying one merge in all of them at once.
+
+        The parts stand in ``row`` behind ``borders`` and are merged in place.
+        ``skips`` has a row for each part.
         """
-        known, skips, complete = self.known, 0, False
-        found = found or known.get((part, 0))
-        while True:
-            fresh = not found
-            if fresh:
-                pieces, tried = self.merge_short(part, wanted)
-                found = self._numbers(pieces), (1 << tried) - 1
-            if found[1] >> FIRST and not complete:
-                bits = self.skipped(number, np.array([place]), 3 * len(part))[0]
-                wanted = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
-                skips, complete, found = 0, True, known.get((part, 0))
-                continue
-            more = wanted & found[1] & ~skips
-            if not fresh:
-                if not more:
-                    return found[0]
-                skips |= more & -more
-                found = known.get((part, skips))
-                continue
-            if len(known) < REMEMBERED:
-                known[part, skips | more] = found
-                if not skips | more and not found[1] >> FIRST:
-                    self.plain[part] = found
-            return found[0]
+        find, n = self.table.find, len(borders)
+        after, before = np.arange(1, len(row) + 1), np.arange(-1, len(row) - 1)
+        # A row for each place in a part and a column for each part.  A cost holds the rank of
+        # the score, the place and the merged piece, so that the least one is merged first.
+        height = lengths.max(initial=0) + 1
+        costs = np.full(height * n, NEVER)
+        column = np.repeat(np.arange(n), lengths)
+        step = np.arange(1, len(column) + 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        here = borders[column] + step
+        costs[step * n + column] = find(row[here], row[here + 1]) | step << 24
+        chosen = np.arange(n)
+        for skip in skips.T.copy():
+            least = costs.reshape(height, n).min(axis=0)
+            live = np.flatnonzero(least < NEVER)
+            if not len(live):
+                break
+            if len(live) < n:
+                costs = costs.reshape(height, n).take(live, axis=1).ravel()
+                borders, chosen, least, n = borders[live], chosen[live], least[live], len(live)
+            costs[(least >> 24 & 255) * n + np.arange(n)] = NEVER
+            go = np.flatnonzero(~skip[chosen])
+            least, border = least[go], borders[go]
+            here, merged = border + (least >> 24 & 255), least & 0xFFFFFF
+            right, left = after[here], before[here]
+            end = after[right]
+            row[here], row[right] = merged, self.table.gone
+            after[here], before[end] = end, here
+            costs[(right - border) * n + go] = NEVER
+            costs[(here - border) * n + go] = find(merged, row[end]) | here - border << 24
+            costs[(left - border) * n + go] = find(row[left], merged) | left - border << 24
 
     def merge_short(self, part: str, skips: int) -> tuple[list[str], int]:
         """The same as ``merge_long``, in time that grows with the square of the length.
@@ -187,16 +307,6 @@ class PieceCodec:
             propose(left)
         return [piece for piece in pieces if piece is not None]
 
-    def _numbers(self, pieces: list[str]) -> bytes:
-        """Ids of ``pieces``; characters that the model lacks become byte pieces."""
-        ids: list[int] = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.bytes[b] for b in piece.encode())
-        return array("i", ids).tobytes()
-
     def decode(self, ids: array | list[int]) -> str:
         """The text that ``encode`` turned into ``ids``."""
         return b"".join(map(self.content.__getitem__, ids)).decode()[1:]
@@ -211,7 +321,7 @@ def read_pieces(model_path: str) -> list[tuple[str, float]]:
 
 @lru_cache(maxsize=1)
 def shared_codec(pieces: tuple[tuple[str, float], ...], dropout: float, seed: int) -> PieceCodec:
-    """One codec for all tasks of a worker process, so that words stay remembered."""
+    """One codec for all tasks of a worker process, so that it is built once."""
     return PieceCodec(pieces, dropout, seed)
 
 
@@ -232,6 +342,20 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
         "doc_id", "text", F.lit(0).alias("copy")).unionByName(copies.repartition("doc_id", "copy"))
 
 
+def encode_rows(codec: PieceCodec, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """(doc_id, n_pieces, pieces, restored) of (doc_id, text, copy) rows."""
+    doc_ids, texts, copies = (rows.column(c).to_pylist() for c in ("doc_id", "text", "copy"))
+    ids, ends = codec.encode_all(texts, [f"{doc_id}/{crc32(text.encode())}/{copy}"
+                                         for doc_id, text, copy in zip(doc_ids, texts, copies)])
+    offsets = np.append(0, ends).astype(np.int32)
+    restored = [codec.decode(ids[begin:end].tolist()) == text
+                for text, (begin, end) in zip(texts, pairwise(offsets.tolist()))]
+    return pa.RecordBatch.from_arrays(
+        [rows.column("doc_id"), pa.array(np.diff(offsets)),
+         pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(restored, pa.bool_())],
+        ["doc_id", "n_pieces", "pieces", "restored"])
+
+
 def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
                      seed: int = SEED, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
@@ -249,19 +373,10 @@ def encode_documents(docs: DataFrame, model_path: str, dropout: float = DROPOUT,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(pieces, dropout, seed)
         for batch in batches:
-            flat, ends, restored = array("i"), [0], []
-            for doc_id, text, copy in zip(*(batch.column(c) for c in ("doc_id", "text", "copy"))):
-                text = text.as_py()
-                ids = codec.encode(text, f"{doc_id.as_py()}/{crc32(text.encode())}/{copy.as_py()}")
-                restored.append(codec.decode(ids) == text)
-                flat.extend(ids)
-                ends.append(len(flat))
-            offsets = np.array(ends, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)),
-                 pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(flat, dtype=np.int32)
-                                                            if flat else [], pa.int32())),
-                 pa.array(restored, pa.bool_())], ["doc_id", "n_pieces", "pieces", "restored"])
+            read = np.cumsum(pc.utf8_length(batch.column("text")).to_numpy()) // CHARACTERS
+            cuts = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), len(read)]
+            for begin, end in pairwise(cuts):
+                yield encode_rows(codec, batch.slice(begin, end - begin))
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        text_or_empty(text_column).alias("text"))

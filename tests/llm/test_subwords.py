@@ -46,6 +46,42 @@ def test_both_ways_to_merge_agree(model_path):
                 part[:200], bits.tobytes())
 
 
+def test_words_merged_side_by_side_equal_words_merged_alone(model_path):
+    codec = PieceCodec(read_pieces(model_path), 0.3, 7)
+    words = sorted({word[:60] for text in TEXTS for word in text[:5000].split()})
+    words += [f"{word}{i}/{word}-long-word"[:60] for i, word in enumerate(words * 9)][:500]
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    starts = np.cumsum([0, *map(len, words)])
+    keys, places = np.arange(len(words)).astype(np.uint64) % 3, np.arange(len(words))
+    found = codec.merge_parts(codes, starts, keys, places)
+    for i, word in enumerate(words):
+        alone = codec.merge_long(word, codec.skipped(
+            keys[i], places[i:i + 1], 3 * len(word))[0].tobytes())
+        begins = np.flatnonzero(found[starts[i]:starts[i + 1]] != codec.table.gone).tolist()
+        assert [word[a:b] for a, b in zip(begins, begins[1:] + [None])] == alone
+
+
+def test_new_words_are_not_merged_one_by_one(model_path, monkeypatch):
+    codec, alone = PieceCodec(read_pieces(model_path), 0.1, 7), []
+    for name in ("merge_short", "merge_long"):
+        merge = getattr(codec, name)
+        monkeypatch.setattr(codec, name, lambda part, skips, merge=merge: (
+            alone.append(part), merge(part, skips))[1])
+    text = " ".join(f"word{i:x}ing" for i in range(20_000)) + " " + "long" * 10 + " " + "long" * 20
+    assert codec.decode(codec.encode(text)) == text
+    assert alone == [" " + "long" * 10, " " + "long" * 20]
+
+
+def test_texts_encoded_together_equal_texts_encoded_alone(model_path):
+    codec = PieceCodec(read_pieces(model_path), 0.3, 7)
+    texts = ["", *TEXTS, "", "\n", "a", ""]
+    ids, ends = codec.encode_all(texts, range(len(texts)))
+    for key, (text, found) in enumerate(zip(texts, np.split(ids, ends))):
+        assert found.tolist() == codec.encode(text, key).tolist()
+        assert codec.decode(found.tolist()) == text
+    assert len(codec.encode_all(["", ""], [0, 1])[0]) == 0 and not codec.encode("")
+
+
 def test_remembered_words_are_split_like_new_ones(model_path):
     pieces = read_pieces(model_path)
     used = PieceCodec(pieces, 0.3, 7)
